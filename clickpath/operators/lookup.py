@@ -1,0 +1,27 @@
+"""Small lookup tables: size-checked broadcast and bounded reads."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables above this many rows are joined with a shuffle instead of a broadcast.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` itself.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
+    table turns out to be large; a large table then takes the shuffle-join path.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def small_rows(df: DataFrame, max_rows: int) -> list:
+    """Collect a configuration table that must have at most ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows in a configuration table")
+    return rows
