@@ -9,7 +9,8 @@ opening AS (
     SELECT user_pseudo_id, session_no, channel, event_date, category FROM (
         SELECT user_pseudo_id, session_no, channel, event_date, category,
                row_number() OVER (PARTITION BY user_pseudo_id, session_no
-                                  ORDER BY ts, channel ASC NULLS LAST, event_name) AS rn
+                                  ORDER BY ts, channel ASC NULLS LAST, event_name,
+                                           event_date, category ASC NULLS FIRST) AS rn
         FROM sessioned
     ) WHERE rn = 1
 ),
