@@ -13,13 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.operators import approx, attribution, engagement, funnel, purchase, quality
+from clickpath.operators import approx, attribution, engagement, funnel, ingest, purchase, quality
 from clickpath.operators import sessions as S
 from clickpath.operators import timeline
 from clickpath.operators.events import marketing_events as _marketing_events
 from clickpath.operators.events import prepare_events
 from clickpath.plans.storage import new_run_dir, write_table
-from clickpath.sources import event_scan, read_channel_map, read_funnel_steps, table_path
+from clickpath.sources import (
+    event_scan,
+    read_channel_map,
+    read_funnel_steps,
+    read_intraday_events,
+    table_path,
+)
 
 # The fixed inactivity timeout, in seconds, of the fixed-timeout session reports.
 FIXED_TIMEOUT_SECONDS = 4000
@@ -368,3 +374,45 @@ def approx_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_gap_quantiles(
         timeline.timeout_gaps(events_table(spark, tables_dir, channels=False))
     )
+
+
+# Ingestion and the intraday merge ----------------------------------------------
+
+
+def intraday_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_intraday_events(spark, table_path(tables_dir, "intraday_events"))
+
+
+def event_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Job: validate the raw export, write quarantined rows with their reason and the
+    clean typed table partitioned by ``event_date``; return the clean table.
+
+    The schema is checked before anything is read, so a missing required column
+    fails the job before it writes.  Validation is one pass; the checked rows are
+    written once and both outputs are split from that written copy.
+    """
+    raw = raw_table(spark, tables_dir)
+    out = output_dir or new_run_dir(spark, "event_ingest")
+    checked = write_table(ingest.with_reject_reason(raw), f"{out}/checked")
+    write_table(ingest.quarantined_events(checked), f"{out}/quarantine")
+    return write_table(ingest.typed_events(checked), f"{out}/events", ("event_date",))
+
+
+def intraday_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Job: merge the intraday feed into the event table and record the last
+    ``exported_at`` merged; return the merged table.
+
+    Only the feed's new rows are computed and written; the merged table is the
+    event table plus those rows, so re-running on the output adds nothing.
+    """
+    raw = raw_table(spark, tables_dir)
+    feed = intraday_table(spark, tables_dir)
+    out = output_dir or new_run_dir(spark, "intraday_merge")
+    added = write_table(ingest.new_intraday_rows(raw, feed), f"{out}/added")
+    write_table(feed.agg(F.max("exported_at").alias("last_exported_at")), f"{out}/watermark")
+    return raw.unionByName(added)
+
+
+def daily_conversions_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    merged = ingest.merge_intraday(raw_table(spark, tables_dir), intraday_table(spark, tables_dir))
+    return engagement.daily_conversions(prepare_events(merged))

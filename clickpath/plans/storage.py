@@ -16,8 +16,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails when the session names none."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    """The cluster's shared checkpoint folder; fails when the session names none.
+
+    Read from ``spark.checkpoint.dir``, else from the SparkContext's checkpoint
+    folder when the application set one.
+    """
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: jobs that write tables or cut lineage "

@@ -30,8 +30,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="clickpath-test-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+        # Only a session without a shared folder gets a scratch one.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickpath-test-"))
     yield session
     session.stop()

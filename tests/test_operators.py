@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from clickpath.operators import approx, funnel, purchase, quality
 from clickpath.operators import sessions as S
 from clickpath.operators.events import prepare_events
@@ -187,3 +189,46 @@ def test_approx_daily_users_close_to_exact(spark):
     assert len(got) == 3
     for users in got.values():
         assert users == pytest.approx(1000, rel=0.1)
+
+
+def test_intraday_merge_adds_new_rows_once_and_is_rerunnable(spark):
+    from clickpath.operators import ingest
+
+    old = event("a", micros(0, 1))
+    new = event("b", micros(0, 2), campaign=None)
+    raw = raw_frame(spark, [old, old])
+    # The feed repeats a known row and delivers the new row in two batches.
+    feed = raw_frame(spark, [old, new, new]).withColumn(
+        "exported_at", F.current_timestamp()
+    )
+    merged = ingest.merge_intraday(raw, feed)
+    assert sorted(merged.collect()) == sorted([old, old, new])
+    again = ingest.merge_intraday(merged, feed)
+    assert sorted(again.collect()) == sorted([old, old, new])
+    one_batch = ingest.merge_intraday(ingest.merge_intraday(raw, feed.limit(1)), feed)
+    assert sorted(one_batch.collect()) == sorted([old, old, new])
+
+
+def test_ingest_splits_valid_and_quarantined_rows(spark):
+    from clickpath.operators import ingest
+
+    good = event("a", micros(0, 1))
+    rows = [
+        good,
+        good,
+        event(None, micros(0, 2)),
+        event("c", micros(0, 3))[:1] + (None,) + event("c", micros(0, 3))[2:],
+        ("20240230",) + good[1:],  # no such calendar day
+        ("2024-03-04",) + good[1:],
+        (" 20240304",) + good[1:],
+    ]
+    checked = ingest.with_reject_reason(raw_frame(spark, rows))
+    clean = ingest.typed_events(checked).collect()
+    bad = ingest.quarantined_events(checked).collect()
+    assert len(clean) == 2 and len(bad) == 5
+    assert str(clean[0]["event_date"]) == "2024-03-04"
+    assert {r["reject_reason"] for r in bad} == {
+        ingest.REASON_NO_VISITOR,
+        ingest.REASON_NO_TIME,
+        ingest.REASON_BAD_DATE,
+    }
