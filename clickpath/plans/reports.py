@@ -416,3 +416,22 @@ def intraday_merge(spark: SparkSession, tables_dir: str, output_dir: str | None
 def daily_conversions_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = ingest.merge_intraday(raw_table(spark, tables_dir), intraday_table(spark, tables_dir))
     return engagement.daily_conversions(prepare_events(merged))
+
+
+# Streaming -----------------------------------------------------------------------
+
+
+def streaming_daily_conversions(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Job: stream the event export to completion (available-now trigger) and
+    return the running daily conversions report built from its batches."""
+    from clickpath.streaming import conversions
+
+    use_utc(spark)
+    out = output_dir or new_run_dir(spark, "streaming_daily_conversions")
+    query = conversions.start_daily_conversions(
+        conversions.event_stream(spark, table_path(tables_dir, "raw_events")), out
+    )
+    query.awaitTermination()
+    return conversions.daily_conversions_report(spark, out)

@@ -1,0 +1,92 @@
+"""Running daily conversions over the event stream.
+
+Each micro-batch is reduced to two small tables, written under a folder named
+by its batch id: per-date partial sums (purchase rows, revenue cents, revenue
+rows) and the distinct (date, visitor) pairs.  A batch replayed after a
+failure overwrites its own folder, so nothing is counted twice, and the
+checkpoint lets a stopped stream resume where it left off.  Late rows simply
+land in a later batch and add to their own date.  The report sums the
+partials and counts the distinct pairs over all batches, so visitor counts are
+exact across batches.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickpath.functions import cents, round_mean_2dp, utc_date
+from clickpath.operators.events import clean_events
+from clickpath.sources.tables import RAW_EVENTS_SCHEMA
+
+USER = "user_pseudo_id"
+
+
+def event_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """The event export at ``path`` as a stream of files with the declared schema.
+
+    ``path`` is a folder of Parquet files, or one Parquet file, which is then
+    streamed from its folder through a file-name filter.
+    """
+    reader = spark.readStream.schema(RAW_EVENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
+
+
+def _partials(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    events = clean_events(batch).withColumn("event_date", utc_date("ts"))
+    sums = events.groupBy("event_date").agg(
+        F.count_if(F.col("event_name") == "purchase").alias("conversions"),
+        F.sum(cents("purchase_revenue_in_usd")).alias("revenue_cents"),
+        F.count("purchase_revenue_in_usd").alias("revenue_rows"),
+    )
+    visitors = events.select("event_date", USER).distinct()
+    return sums, visitors
+
+
+def start_daily_conversions(
+    events: DataFrame, state_dir: str, available_now: bool = True
+):
+    """Start the stream; partials go to ``state_dir``, progress to its checkpoint."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sums, visitors = _partials(batch)
+        sums.write.mode("overwrite").parquet(os.path.join(state_dir, "sums", f"batch={batch_id}"))
+        visitors.write.mode("overwrite").parquet(
+            os.path.join(state_dir, "visitors", f"batch={batch_id}")
+        )
+
+    writer = events.writeStream.foreachBatch(write_batch).option(
+        "checkpointLocation", os.path.join(state_dir, "checkpoint")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def daily_conversions_report(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The report over every batch written so far."""
+    sums = (
+        spark.read.parquet(os.path.join(state_dir, "sums"))
+        .groupBy("event_date")
+        .agg(
+            F.sum("conversions").alias("conversions"),
+            F.sum("revenue_cents").alias("_cents"),
+            F.sum("revenue_rows").alias("_n"),
+        )
+    )
+    visitors = (
+        spark.read.parquet(os.path.join(state_dir, "visitors"))
+        .groupBy("event_date")
+        .agg(F.count_distinct(USER).alias("user_count"))
+    )
+    return sums.join(visitors, "event_date").select(
+        "event_date",
+        F.col("conversions").cast("long").alias("conversions"),
+        F.when(F.col("_n") > 0, round_mean_2dp(F.col("_cents"), F.col("_n") * 100)).alias("avg_purchase"),
+        "user_count",
+    )
