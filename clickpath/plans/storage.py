@@ -1,6 +1,6 @@
 """Where jobs write their tables, and how they cut long lineages.
 
-Jobs never use machine-local scratch space.  Written tables and checkpoints go
+On a cluster, jobs never use machine-local scratch space.  Written tables and checkpoints go
 under the shared folder that the cluster names in ``spark.checkpoint.dir``; a
 caller can also pass an explicit output folder.
 """
@@ -8,6 +8,7 @@ caller can also pass an explicit output folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails when the session names none.
+    """The cluster's shared checkpoint folder; fails when a cluster names none.
 
     Read from ``spark.checkpoint.dir``, else from the SparkContext's checkpoint
-    folder when the application set one.
+    folder when the application set one.  A session that runs in this one
+    process (master ``local[...]``) may go without: it gets a scratch folder.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not path and (sc.master == "local" or sc.master.startswith("local[")):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickpath-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: jobs that write tables or cut lineage "
@@ -37,23 +43,15 @@ def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (overwriting it) and read it back.
+    """Write ``df`` as Parquet at ``path``, which must be new, and read it back.
 
     Reading the written files back cuts the lineage: later stages and retries
-    after a lost executor start from the table, not from the source.
+    after a lost executor start from the table, not from the source.  The
+    schema is passed on, so a table without rows reads back too.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    out = df.sparkSession.read.parquet(path)
-    return out.select(*df.columns)
-
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` into the shared checkpoint folder."""
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
-    return df.checkpoint(eager=True)
