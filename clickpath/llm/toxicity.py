@@ -21,6 +21,10 @@ POSITIVE_ROWS = 4_000
 UNLABELLED_ROWS = 12_000
 MOST_FEATURES = 4_096
 PREFIX_BYTES = (4, 5, 6)
+# A feature counts if it is this likely to mean a toxic document, by Bayes'
+# rule, and this many standard deviations commoner there than by chance.
+LEAST_CHANCE = 0.7
+LEAST_DEVIATION = 4.0
 
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&()*+,./:;<=>?@[\\]^_`{|}~-", b" " * 31)
 
@@ -103,11 +107,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     if not sizes.get(True) or not 0 < prior < 1:
         return ToxicityModel({}, -30.0)
     share = lambda mark: F.count_if(F.col("confirmed") == mark) / sizes.get(mark, 1)
+    expected = F.col("all") * sizes[True]
+    beyond_chance = (F.col("toxic") * sizes[True] - expected) / F.sqrt(expected + 0.5)
     telling = (
         found.select("confirmed", F.explode("found").alias("feature"))
         .groupBy("feature")
-        .agg(share(True).alias("toxic"), share(False).alias("all"), F.count("*").alias("documents"))
-        .where("documents >= 4 AND toxic > 3 * all")
+        .agg(share(True).alias("toxic"), share(False).alias("all"))
+        .where((beyond_chance >= LEAST_DEVIATION) & (prior * F.col("toxic") >= LEAST_CHANCE * F.col("all")))
         .orderBy(F.desc(F.col("toxic") - F.col("all")), "feature")
         .limit(MOST_FEATURES)
         .select("feature")
