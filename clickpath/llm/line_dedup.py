@@ -63,7 +63,8 @@ def without_repeated_lines(docs: DataFrame, run_dir: str) -> DataFrame:
     dropped; a document may end up with an empty text.
 
     Only hashes are grouped and joined: the lines of a text that everybody
-    copies meet in a minimum per template, made before the shuffle.
+    copies meet in a minimum per template, made before the shuffle.  The tables
+    joined grow with the corpus, so none of them is broadcast at any size.
     """
     lines = write_table(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -78,7 +79,7 @@ def without_repeated_lines(docs: DataFrame, run_dir: str) -> DataFrame:
         f"{run_dir}/recurring",
     )
     dropped = write_table(
-        lines.join(recurring, "template")
+        lines.join(recurring.hint("merge"), "template")
         .where("doc_id > keeper")
         .groupBy("doc_id")
         .agg(F.collect_set("line_no").alias("dropped_lines")),
@@ -93,7 +94,7 @@ def without_repeated_lines(docs: DataFrame, run_dir: str) -> DataFrame:
         F.transform(F.array(F.split("text", "\n")), kept)[0]
     )
     columns = [c for c in docs.columns if c != "lines_dropped"]
-    return docs.select(*columns).join(dropped, "doc_id", "left").select(
+    return docs.select(*columns).join(dropped.hint("merge"), "doc_id", "left").select(
         *[text.alias(c) if c == "text" else c for c in columns],
         F.coalesce(F.size("dropped_lines"), F.lit(0)).alias("lines_dropped"),
     )
