@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions import money_mean, to_timestamp_micros
+from clickpath.functions import cents, to_timestamp_micros
+from clickpath.operators.sessions import SESSION
 from clickpath.operators.timeline import BUCKET, USER
 
-SESSION = [USER, "session_no"]
+# A session cut into time buckets: what ordered computations are keyed by.
+PART = (*SESSION, BUCKET)
+
 
 
 def session_touches(sessioned: DataFrame) -> DataFrame:
@@ -48,54 +51,26 @@ def session_touches(sessioned: DataFrame) -> DataFrame:
     )
 
 
-ranked_touches = session_touches
-
-
-def last_touch(sessioned: DataFrame) -> DataFrame:
-    """Each session's latest touch: its time and channel (greatest channel on a tie).
-
-    A max over (time, channel) per session, combined map-side before the shuffle.
-    Sessions without any touch are absent.
-    """
-    latest = (
-        sessioned.filter(F.col("channel").isNotNull())
-        .groupBy(*SESSION)
-        .agg(F.max(F.struct("ts", "channel")).alias("_t"))
-    )
-    return latest.select(
-        USER,
-        "session_no",
-        F.concat(F.col(USER), F.lit("-"), F.col("session_no").cast("string")).alias("session_id"),
-        to_timestamp_micros("_t.ts").alias("last_touch_at"),
-        F.col("_t.channel").alias("channel"),
+def last_touch(sessions: DataFrame) -> DataFrame:
+    """Each session's latest touch: its time and channel.  Sessions without any are absent."""
+    return sessions.where("last_channel IS NOT NULL").select(
+        *SESSION, "session_id", "last_touch_at", F.col("last_channel").alias("channel")
     )
 
 
-def attributed_events(sessioned: DataFrame, attribution: str = "last_touch") -> DataFrame:
-    """Every sessionized row with ``attributed_channel``: its session's last touch.
+def attributed_events(sessioned: DataFrame) -> DataFrame:
+    """Every sessionized row with ``attributed_channel``: its session's last touch, or NULL.
 
-    ``attribution='none'`` reproduces the historical report whose attribution
-    never matched: every channel is NULL.  The join on (visitor, session) is an
-    equi-join that adaptive execution splits when one session is heavily skewed.
+    ``sessioned`` is read twice, so it should be a stored table.  The channel
+    comes from one row per session and time bucket, and is joined on the bucket
+    too: a session holding a large share of all rows is spread over its buckets.
     """
-    base = sessioned.select(
-        USER, "session_no", "ts", "event_name", "purchase_revenue_in_usd", "event_date"
-    )
-    if attribution == "none":
-        out = base.withColumn("attributed_channel", F.lit(None).cast("string"))
-    elif attribution == "last_touch":
-        lt = last_touch(sessioned).select(*SESSION, F.col("channel").alias("attributed_channel"))
-        out = base.join(lt, SESSION, "left")
-    else:
-        raise ValueError("attribution must be 'last_touch' or 'none'")
-    return out
-
-
-def attributed_events_view(attributed: DataFrame) -> DataFrame:
-    """Public columns of :func:`attributed_events`."""
-    return attributed.select(
-        USER,
-        "session_no",
+    touch = F.when(F.col("channel").isNotNull(), F.struct("ts", "channel"))
+    parts = sessioned.groupBy(*PART).agg(F.max(touch).alias("touch"))
+    latest = F.max("touch").over(Window.partitionBy(*SESSION))
+    channels = parts.select(*PART, latest["channel"].alias("attributed_channel"))
+    return sessioned.join(channels, list(PART)).select(
+        *SESSION,
         to_timestamp_micros("ts").alias("event_timestamp"),
         "event_name",
         "purchase_revenue_in_usd",
@@ -103,76 +78,81 @@ def attributed_events_view(attributed: DataFrame) -> DataFrame:
     )
 
 
-def session_number_report(attributed: DataFrame) -> DataFrame:
-    """By session ordinal and attributed channel: distinct visitors, mean revenue
-    (unrounded, any event name) and purchase rows."""
-    return attributed.groupBy(
-        F.col("session_no").alias("session"), F.col("attributed_channel").alias("campaign")
-    ).agg(
-        F.count_distinct(USER).alias("total_count"),
-        money_mean("purchase_revenue_in_usd").alias("avg_purchase"),
-        F.count_if(F.col("event_name") == "purchase").alias("conversions"),
+def session_number_report(sessions: DataFrame, attributed: bool = True) -> DataFrame:
+    """By session ordinal and last-touch channel: distinct visitors, mean revenue
+    (unrounded, any event name) and purchase rows.
+
+    A visitor has one session of each ordinal, so counting sessions counts
+    visitors.  ``attributed=False`` reproduces the historical report whose
+    attribution never matched: every channel is NULL.
+    """
+    channel = F.col("last_channel") if attributed else F.lit(None).cast("string")
+    return sessions.groupBy(F.col("session_no").alias("session"), channel.alias("campaign")).agg(
+        F.count("*").alias("total_count"),
+        F.try_divide(
+            F.sum("revenue_cents").cast("double"), (F.sum("revenue_rows") * 100).cast("double")
+        ).alias("avg_purchase"),
+        F.sum("purchases").alias("conversions"),
+    )
+
+
+def touches_and_purchases(sessioned: DataFrame) -> DataFrame:
+    """The rows that decide what preceded a purchase, with the columns needed for it."""
+    return sessioned.where((F.col("event_name") == "purchase") | F.col("channel").isNotNull()).select(
+        *PART, "ts", "event_name", "channel", "purchase_revenue_in_usd", "transaction_id"
     )
 
 
-def last_touch_before_conversion(sessioned: DataFrame) -> DataFrame:
+def last_touch_before_conversion(rows: DataFrame) -> DataFrame:
     """For each purchase row, the channel of the latest touch in its session at or
     before the purchase time (greatest channel on a tie at that time), else NULL.
 
-    Inside a bucket a running maximum over (time, channel) with a RANGE frame
-    includes touches tied with the purchase; the maximum of earlier buckets of
-    the same session comes from a per-bucket running maximum.
+    ``rows`` is :func:`touches_and_purchases`, best as a stored table, since it is
+    read twice.  Inside a bucket a running maximum over (time, channel) with a
+    RANGE frame includes touches tied with the purchase; the maximum of the
+    session's earlier buckets comes from a per-bucket table.
     """
     touch = F.when(F.col("channel").isNotNull(), F.struct("ts", "channel"))
-    w = (
-        Window.partitionBy(USER, "session_no", BUCKET)
-        .orderBy("ts")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = (
+        Window.partitionBy(*PART).orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = sessioned.withColumn("_t_local", F.max(touch).over(w))
-    per_bucket = sessioned.groupBy(USER, "session_no", BUCKET).agg(F.max(touch).alias("_t_bucket"))
     earlier = (
-        Window.partitionBy(USER, "session_no")
-        .orderBy(BUCKET)
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*SESSION).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     )
-    per_bucket = per_bucket.select(
-        USER, "session_no", BUCKET, F.max("_t_bucket").over(earlier).alias("_t_before")
+    before = (
+        rows.groupBy(*PART)
+        .agg(F.max(touch).alias("touch"))
+        .select(*PART, F.max("touch").over(earlier).alias("touch_before"))
     )
-    purchases = running.filter(F.col("event_name") == "purchase").join(
-        per_bucket, [USER, "session_no", BUCKET], "inner"
-    )
-    best = F.coalesce(F.col("_t_local"), F.col("_t_before"))
-    return purchases.select(
-        USER,
-        "session_no",
-        to_timestamp_micros("ts").alias("event_timestamp"),
-        "purchase_revenue_in_usd",
-        "transaction_id",
-        best.getField("channel").alias("channel"),
+    return (
+        rows.withColumn("touch", F.max(touch).over(so_far))
+        .where("event_name = 'purchase'")
+        .join(before, list(PART))
+        .select(
+            *SESSION,
+            to_timestamp_micros("ts").alias("event_timestamp"),
+            "purchase_revenue_in_usd",
+            "transaction_id",
+            F.coalesce("touch", "touch_before")["channel"].alias("channel"),
+        )
     )
 
 
 def last_touch_revenue_by_channel(conversions: DataFrame) -> DataFrame:
     """Purchases, revenue, buyers and revenue share credited per last-touch channel.
 
-    The share divides by the grand total from a one-row aggregate joined by
-    broadcast, never by an unpartitioned window.
+    The share's total is summed over the finished rows, one per channel.
     """
-    cents = F.round(F.col("purchase_revenue_in_usd") * 100).cast("long")
-    by = conversions.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.coalesce(F.sum(cents), F.lit(0)).alias("_cents"),
+    by_channel = conversions.groupBy("channel").agg(
+        F.count("*").alias("purchases"),
+        F.coalesce(F.sum(cents("purchase_revenue_in_usd")), F.lit(0)).alias("cents"),
         F.count_distinct(USER).alias("buyers"),
     )
-    total = conversions.agg(F.coalesce(F.sum(cents), F.lit(0)).alias("_total"))
-    out = by.crossJoin(F.broadcast(total))
-    return out.select(
+    total = F.sum("cents").over(Window.partitionBy())
+    return by_channel.select(
         "channel",
         "purchases",
-        (F.col("_cents").cast("double") / 100.0).alias("revenue"),
+        (F.col("cents").cast("double") / 100.0).alias("revenue"),
         "buyers",
-        F.when(
-            F.col("_total") != 0, F.col("_cents").cast("double") / F.col("_total").cast("double")
-        ).alias("revenue_share"),
+        F.try_divide(F.col("cents").cast("double"), total.cast("double")).alias("revenue_share"),
     )

@@ -7,13 +7,12 @@ with map-side partial aggregation; the daily report joins day-sized tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions import long_mean, money_mean_2dp, utc_date
-from clickpath.operators import timeline
-from clickpath.operators.sessions import session_summary
-from clickpath.operators.timeline import DEFAULT_BUCKET_SECONDS, USER
+from clickpath.functions import long_mean, money_mean_2dp, round_mean_2dp, utc_date, whole_seconds
+from clickpath.operators.sessions import SESSION, session_day_activity
+from clickpath.operators.timeline import USER, starting_pauses
 
 # Timeout multipliers of the sensitivity sweep.
 SWEEP_KS = (1.0, 1.5, 2.0, 3.0)
@@ -49,24 +48,36 @@ def daily_bounce_rate(activity: DataFrame) -> DataFrame:
     )
 
 
-def daily_metrics(
-    events: DataFrame, sessions: DataFrame, activity: DataFrame
-) -> DataFrame:
+def _daily_totals(days: DataFrame, *keys: str) -> DataFrame:
+    """Purchases, mean revenue to cents, visitors and active sessions of session-days."""
+    return days.withColumnRenamed("activity_date", "event_date").groupBy("event_date", *keys).agg(
+        F.sum("purchases").alias("conversions"),
+        round_mean_2dp(F.sum("revenue_cents"), F.sum("revenue_rows") * 100).alias("avg_purchase"),
+        F.count_distinct(USER).alias("user_count"),
+        F.count("*").alias("sessions"),
+    )
+
+
+def daily_metrics(days: DataFrame) -> DataFrame:
     """The daily marketing report: conversions, mean revenue and visitors per UTC date,
     with mean session duration by start date and bounced sessions attached.
 
-    ``duration`` is NULL on a day where no session starts and ``bounced_users``
-    NULL on a day without bounces.  All three inputs are day-sized after
-    aggregation, so the joins are cheap.
+    ``days`` are session-days, best as a stored table, since three aggregations
+    read them.  ``duration`` is NULL on a day where no session starts and
+    ``bounced_users`` NULL on a day without bounces.  The joins are between
+    tables of one row per date.
     """
-    conv = daily_conversions(events)
-    dur = sessions.groupBy(F.col("start_date").alias("event_date")).agg(
-        long_mean("duration_seconds").alias("duration")
+    durations = (
+        days.groupBy(*SESSION)
+        .agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"))
+        .withColumn("seconds", whole_seconds("start_us", "end_us"))
+        .groupBy(utc_date("start_us").alias("event_date"))
+        .agg(long_mean("seconds").alias("duration"))
     )
-    bounces = daily_bounces(activity)
     return (
-        conv.join(dur, "event_date", "left")
-        .join(bounces, "event_date", "left")
+        _daily_totals(days)
+        .join(durations, "event_date", "left")
+        .join(daily_bounces(session_day_activity(days)), "event_date", "left")
         .select(
             "event_date", "conversions", "avg_purchase", "user_count", "duration", "bounced_users"
         )
@@ -123,75 +134,53 @@ def channel_daily_conversion_rate(sessions: DataFrame) -> DataFrame:
     )
 
 
-def daily_metrics_by_channel(attributed: DataFrame) -> DataFrame:
-    """Per UTC date and last-touch channel: purchases, mean revenue to cents,
-    visitors and active sessions."""
-    return attributed.groupBy(
-        utc_date("ts").alias("event_date"), F.col("attributed_channel").alias("channel")
-    ).agg(
-        F.count_if(F.col("event_name") == "purchase").alias("conversions"),
-        money_mean_2dp("purchase_revenue_in_usd").alias("avg_purchase"),
-        F.count_distinct(USER).alias("user_count"),
-        F.count_distinct(USER, "session_no").alias("sessions"),
-    )
+def daily_metrics_by_channel(days: DataFrame) -> DataFrame:
+    """Per UTC date and the session's last-touch channel: purchases, mean revenue to
+    cents, visitors and active sessions."""
+    latest = F.max("last_touch").over(Window.partitionBy(*SESSION))
+    return _daily_totals(days.withColumn("channel", latest["channel"]), "channel")
 
 
-def bounce_rate_by_channel(activity: DataFrame, sessions: DataFrame) -> DataFrame:
+def bounce_rate_by_channel(days: DataFrame) -> DataFrame:
     """Bounce rate of session-dates by the session's opening channel (NULL its own group)."""
-    opening = sessions.select(USER, "session_no", "opening_channel")
-    joined = activity.join(opening, [USER, "session_no"], "inner")
-    n = F.count(F.lit(1))
+    opening = F.min("opening").over(Window.partitionBy(*SESSION))
+    n = F.count("*")
     bounced = F.count_if(F.col("pages_viewed") == 1)
-    return joined.groupBy("opening_channel").agg(
-        n.alias("session_days"),
-        bounced.alias("bounced"),
-        (bounced.cast("double") / n.cast("double")).alias("bounce_rate"),
+    return (
+        days.withColumn("opening_channel", opening["channel"])
+        .where("pages_viewed > 0")
+        .groupBy("opening_channel")
+        .agg(
+            n.alias("session_days"),
+            bounced.alias("bounced"),
+            (bounced.cast("double") / n.cast("double")).alias("bounce_rate"),
+        )
     )
 
 
 def session_threshold_sweep(
-    events: DataFrame,
-    stats: DataFrame,
-    ks: tuple[float, ...] = SWEEP_KS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    pauses: DataFrame, stats: DataFrame, ks: tuple[float, ...] = SWEEP_KS
 ) -> DataFrame:
     """Threshold, session count and mean session duration for each multiplier k.
 
-    ``stats`` is the one-row output of ``session_threshold``; each k reuses its
-    mean and deviation and sessionizes with the resulting timeout.
+    ``stats`` is the one-row output of ``session_threshold``.  Sessions lie
+    between the pauses that exceed a timeout, so all timeouts are tried on
+    ``pauses`` at once and no event is tagged.
     """
-    parts = []
-    for k in ks:
-        row_stats = stats.select(
-            (F.col("average_inactivity_time") + F.lit(float(k)) * F.col("stdev")).alias("threshold")
-        )
-        tagged = timeline.assign_sessions(events, "threshold", bucket_seconds, stats=row_stats)
-        sess = session_summary(tagged.withColumn("session_id", F.lit(None).cast("string")))
-        agg = sess.agg(
-            F.count(F.lit(1)).alias("sessions"),
-            long_mean("duration_seconds").alias("mean_duration_seconds"),
-        )
-        parts.append(
-            agg.crossJoin(F.broadcast(row_stats)).select(
-                F.lit(float(k)).alias("k"), "threshold", "sessions", "mean_duration_seconds"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-__all__ = [
-    "bounce_rate_by_channel",
-    "campaign_weekday_report",
-    "channel_daily_conversion_rate",
-    "daily_bounce_rate",
-    "daily_bounces",
-    "daily_conversions",
-    "daily_metrics",
-    "daily_metrics_by_channel",
-    "device_weekday_report",
-    "session_threshold_sweep",
-    "weekday_revenue_by_channel",
-]
+    timeout = lambda k: F.col("average_inactivity_time") + F.lit(float(k)) * F.col("stdev")
+    choices = F.array(*[F.struct(F.lit(float(k)).alias("k"), timeout(k).alias("threshold")) for k in ks])
+    timeouts = stats.select(F.explode(choices).alias("choice")).select("choice.*")
+    visitor = Window.partitionBy("k", USER)
+    starts = (
+        pauses.crossJoin(F.broadcast(timeouts))
+        .withColumn("visitor_end", F.max("last").over(visitor))
+        .select("k", USER, "visitor_end", F.explode(starting_pauses(F.col("threshold"))).alias("start"))
+    )
+    end = F.coalesce(F.lead("start.prev").over(visitor.orderBy("start.at")), F.col("visitor_end"))
+    durations = starts.select("k", whole_seconds(F.col("start.at"), end).alias("seconds"))
+    found = durations.groupBy("k").agg(
+        F.count("*").alias("sessions"), long_mean("seconds").alias("mean_duration_seconds")
+    )
+    return timeouts.join(found, "k", "left").select(
+        "k", "threshold", F.coalesce("sessions", F.lit(0)).alias("sessions"), "mean_duration_seconds"
+    )

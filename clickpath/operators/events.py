@@ -7,37 +7,14 @@ reports need.  Column pruning removes whatever a report does not use.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.functions import parse_event_date, to_timestamp_micros, weekday_label
-from clickpath.operators.lookup import bounded_broadcast
-
-# Default campaign-to-channel mapping of the marketing reports, matched exactly
-# and case-sensitively; any other value, including NULL, has no channel.
-DEFAULT_CHANNEL_MAP = (
-    ("Data Share Promo", "Campaigns"),
-    ("NewYear_V1", "Campaigns"),
-    ("BlackFriday_V1", "Campaigns"),
-    ("NewYear_V2", "Campaigns"),
-    ("BlackFriday_V2", "Campaigns"),
-    ("Holiday_V2", "Campaigns"),
-    ("Holiday_V1", "Campaigns"),
-    ("(data deleted)", "Campaigns"),
-    ("(referral)", "Referral"),
-    ("(organic)", "Organic"),
-    ("(direct)", "Direct"),
-    ("<Other>", "Other"),
-)
 
 USER = "user_pseudo_id"
 
 
-def default_channel_map(spark: SparkSession) -> DataFrame:
-    """The default mapping as a two-column DataFrame (campaign, channel)."""
-    return spark.createDataFrame(list(DEFAULT_CHANNEL_MAP), "campaign string, channel string")
-
-
 def clean_events(raw: DataFrame) -> DataFrame:
     """Events with a known visitor, time as epoch microseconds in ``ts``.
 
@@ -52,30 +29,18 @@ def clean_events(raw: DataFrame) -> DataFrame:
 def channel_grouping(df: DataFrame, channel_map: DataFrame, campaign: str = "campaign") -> DataFrame:
     """Adds ``channel``: the mapped channel of an exact campaign match, else NULL.
 
-    The mapping is a lookup table with unique campaigns, joined by a broadcast
-    when its size check passes (it is a dozen rows in practice), so the events
-    are never shuffled for it.
+    The mapping has unique campaigns.  Spark broadcasts it by its known file size
+    (a dozen rows in practice), so the events are not shuffled for it.
     """
     lookup = channel_map.select(
         F.col("campaign").alias("_map_campaign"), F.col("channel").alias("channel")
     )
-    lookup = bounded_broadcast(lookup)
     cols = [c for c in df.columns if c != "channel"]
     return df.select(*cols).join(lookup, F.col(campaign) == F.col("_map_campaign"), "left").drop(
         "_map_campaign"
     )
 
 
-def channel_case(campaign: Column, mapping=DEFAULT_CHANNEL_MAP) -> Column:
-    """The mapping as a chained CASE expression, for callers without a lookup table."""
-    expr = None
-    for channel in dict.fromkeys(ch for _, ch in mapping):
-        values = [c for c, ch in mapping if ch == channel]
-        cond = campaign.isin(values)
-        expr = F.when(cond, F.lit(channel)) if expr is None else expr.when(cond, F.lit(channel))
-    return expr
-
-
 def prepare_events(raw: DataFrame, channel_map: DataFrame | None = None) -> DataFrame:
     """Clean events, with ``channel`` attached when a mapping is given."""
     events = clean_events(raw)

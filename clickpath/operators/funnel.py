@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.functions import parse_event_date, round_mean_2dp, to_timestamp_micros, whole_minutes
-from clickpath.operators.lookup import small_rows
 from clickpath.operators.timeline import USER
 
 # The checkout steps in funnel order; the first anchors the funnel.
@@ -22,7 +21,7 @@ CHECKOUT = ("add_shipping_info", "add_payment_info", "purchase")
 
 def funnel_step_names(funnel_steps: DataFrame) -> tuple[str, str, str]:
     """Event names of the three funnel steps, ordered by ``step_no``."""
-    rows = small_rows(funnel_steps.orderBy("step_no").select("event_name"), 3)
+    rows = funnel_steps.orderBy("step_no").select("event_name").take(4)
     if len(rows) != 3:
         raise ValueError("the funnel needs exactly three steps")
     return tuple(r.event_name for r in rows)
@@ -32,23 +31,15 @@ def _first_at(name: str, ts: Column) -> Column:
     return F.min(F.when(F.col("event_name") == name, ts))
 
 
-def first_step_time(events: DataFrame, name: str) -> DataFrame:
-    """Earliest time of the named event per (reporting date, visitor)."""
-    return (
-        events.filter(F.col("event_name") == name)
-        .groupBy(parse_event_date("event_date").alias("event_date"), USER)
-        .agg(F.min("ts").alias("first_at_us"))
-    )
-
-
-def funnel_table(
+def step_times(
     events: DataFrame,
     steps: tuple[str, str, str] = CHECKOUT,
     with_dimensions: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per visitor-day that reached the first step, with each step's earliest
-    time in epoch microseconds (``ship_us``, ``pay_us``, ``buy_us``; NULL if absent).
+    """One row per visitor-day with any step: each step's earliest time in epoch
+    microseconds (``ship_us``, ``pay_us``, ``buy_us``; NULL if absent).
 
+    A visitor-day is a visitor and the text of ``event_date``, as given.
     ``with_dimensions`` adds, per named column, its value on the first-step rows
     at the first-step time; when those rows disagree the least non-NULL value
     (binary string order) wins.
@@ -62,22 +53,25 @@ def funnel_table(
     ]
     for dim in with_dimensions:
         key = F.struct(ts.alias("t"), F.col(dim).isNull().alias("n"), F.col(dim).alias("v"))
-        aggs.append(F.min(F.when(F.col("event_name") == ship, key)).alias(f"_{dim}"))
-    table = (
-        events.filter(F.col("event_name").isin(list(steps)))
-        .groupBy(parse_event_date("event_date").alias("event_date"), USER)
-        .agg(*aggs)
-        .filter(F.col("ship_us").isNotNull())
+        aggs.append(F.min(F.when(F.col("event_name") == ship, key))["v"].alias(dim))
+    return (
+        events.filter(F.col("event_name").isin(list(steps))).groupBy("event_date", USER).agg(*aggs)
     )
-    for dim in with_dimensions:
-        table = table.withColumn(dim, F.col(f"_{dim}.v")).drop(f"_{dim}")
-    return table
+
+
+def funnel_table(
+    events: DataFrame,
+    steps: tuple[str, str, str] = CHECKOUT,
+    with_dimensions: tuple[str, ...] = (),
+) -> DataFrame:
+    """The visitor-days of :func:`step_times` that reached the first step."""
+    return step_times(events, steps, with_dimensions).where("ship_us IS NOT NULL")
 
 
 def checkout_user_days(funnel: DataFrame) -> DataFrame:
     """Public view of :func:`funnel_table`: step times as timestamps."""
     return funnel.select(
-        "event_date",
+        parse_event_date("event_date").alias("event_date"),
         USER,
         to_timestamp_micros("ship_us").alias("shipping_at"),
         to_timestamp_micros("pay_us").alias("payment_at"),
@@ -105,3 +99,8 @@ def funnel_summary(funnel: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     if by:
         return funnel.groupBy(*by).agg(*aggs)
     return funnel.agg(*aggs)
+
+
+def funnel_by_date(funnel: DataFrame) -> DataFrame:
+    """:func:`funnel_summary` of every reporting date."""
+    return funnel_summary(funnel.withColumn("event_date", parse_event_date("event_date")), ("event_date",))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.functions import to_timestamp_micros
-from clickpath.operators.lookup import bounded_broadcast
 from clickpath.sources.tables import EVENT_COLUMNS
 
 USER = "user_pseudo_id"
@@ -61,16 +60,17 @@ def new_intraday_rows(events: DataFrame, intraday: DataFrame) -> DataFrame:
     """One copy of each distinct feed row (``exported_at`` ignored) that matches no
     event row on all sixteen columns, NULL matching NULL.
 
-    Only event rows on the feed's reporting dates can match, so the event table
-    is first cut to those dates with a semi-join on the small date list; the
+    Only event rows within the feed's span of reporting dates can match, so the
+    event table is first cut to that span, a single row joined by broadcast; the
     rest of the table is never shuffled.  EXCEPT DISTINCT then compares whole
     rows null-safely, de-duplicating both sides map-side first.
     """
     feed = intraday.select(*EVENT_COLUMNS)
-    dates = bounded_broadcast(feed.select("event_date").distinct())
-    base = events.select(*EVENT_COLUMNS)
-    nearby = base.join(dates, base["event_date"].eqNullSafe(dates["event_date"]), "left_semi")
-    return feed.subtract(nearby)
+    span = feed.agg(F.min("event_date").alias("_from"), F.max("event_date").alias("_to"))
+    nearby = events.select(*EVENT_COLUMNS).crossJoin(F.broadcast(span)).where(
+        F.col("event_date").isNull() | F.col("event_date").between(F.col("_from"), F.col("_to"))
+    )
+    return feed.subtract(nearby.drop("_from", "_to"))
 
 
 def merge_intraday(events: DataFrame, intraday: DataFrame) -> DataFrame:

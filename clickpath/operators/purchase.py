@@ -24,9 +24,6 @@ from clickpath.operators.timeline import USER
 DIMENSIONS = ("category", "operating_system", "browser", "browser_version", "country")
 # Multiplier of the deviation in the outlier cut-off.
 DEFAULT_OUTLIER_K = 2.0
-# Purchase instants are broadcast to the event scan below this many rows;
-# beyond it the detail lookup is a shuffle join.
-MAX_BROADCAST_INSTANTS = 2_000_000
 
 
 def first_visit(events: DataFrame) -> DataFrame:
@@ -51,18 +48,13 @@ def visit_and_purchase(events: DataFrame, conversion: str = "purchase") -> DataF
 def first_purchase_details(events: DataFrame, conversion: str = "purchase") -> DataFrame:
     """A visitor-day's first purchase with details from every event at that instant.
 
-    The buyer-days (one row each) are broadcast to the event scan when a
-    bounded count shows they are small, which leaves the events unshuffled;
-    otherwise both sides are shuffled on (visitor, time), which spreads even a
+    Buyer-days are joined to the events on (visitor, time), which spreads even a
     heavy visitor over many tasks.  Columns: ``event_date``, visitor,
     ``visit_us``, ``purchase_us``, the event's name, value and dimensions.
     """
     vp = visit_and_purchase(events, conversion).select(
         F.col(USER).alias("_u"), F.col("purchase_us"), "event_date", "visit_us"
     )
-    n = vp.limit(MAX_BROADCAST_INSTANTS + 1).count()
-    if n <= MAX_BROADCAST_INSTANTS:
-        vp = F.broadcast(vp)
     detail = events.select(USER, "ts", "event_name", "event_value_in_usd", *DIMENSIONS)
     cond = (F.col(USER) == F.col("_u")) & (F.col("ts") == F.col("purchase_us"))
     return detail.join(vp, cond, "inner").select(
@@ -96,25 +88,29 @@ def time_to_purchase(events: DataFrame, conversion: str = "purchase") -> DataFra
     )
 
 
-def duration_stats(df: DataFrame, col: str = "time_difference") -> DataFrame:
-    """One row: row count, mean and sample deviation of an integer column (exact sums)."""
-    x = F.col(col).cast("long")
-    g = df.agg(
-        F.count(x).alias("rows"),
-        F.sum(x).alias("_s1"),
-        F.sum((x * x).cast("decimal(38,0)")).alias("_s2"),
+def duration_stats(df: DataFrame, col: str = "time_difference", rows: str | None = None) -> DataFrame:
+    """One row: row count, mean, sample deviation (from exact sums) and maximum of an
+    integer column.  ``rows`` names a column that says how many rows each row stands for."""
+    x = F.col(col).cast("decimal(38,0)")
+    n = F.lit(1).cast("long") if rows is None else F.col(rows)
+    g = df.where(F.col(col).isNotNull()).agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("rows"),
+        F.sum(x * n).cast("decimal(38,0)").alias("_s1"),
+        F.sum(x * x * n).cast("decimal(38,0)").alias("_s2"),
+        F.max(col).alias("longest"),
     )
     n = F.col("rows")
     return g.select(
         "rows",
         F.when(n > 0, exact_mean(n, F.col("_s1"))).alias("average"),
         exact_stddev(n, F.col("_s1"), F.col("_s2")).alias("standard_deviation"),
+        "longest",
     )
 
 
 def time_to_purchase_stats(candidates: DataFrame, k: float = DEFAULT_OUTLIER_K) -> DataFrame:
     """Rows, mean, sample deviation and cut-off (mean + k * deviation) of the minutes."""
-    return duration_stats(candidates).withColumn(
+    return duration_stats(candidates).drop("longest").withColumn(
         "cutoff", F.col("average") + F.lit(float(k)) * F.col("standard_deviation")
     )
 
@@ -128,7 +124,7 @@ def trim_outliers(
     """Rows with a positive ``positive`` value and ``col`` below mean + k * deviation.
 
     Statistics are taken over all rows before the value filter; both are
-    appended.  The one-row statistics are joined by broadcast.
+    appended.  ``df`` is read twice, so it should be a stored table.
     """
     stats = duration_stats(df, col).select("average", "standard_deviation")
     cut = F.col("average") + F.lit(float(k)) * F.col("standard_deviation")
@@ -187,39 +183,39 @@ def user_day_summary(events: DataFrame) -> DataFrame:
     )
 
 
+def rows_per_duration(candidates: DataFrame, col: str = "time_difference") -> DataFrame:
+    """How many candidates have each duration: all that repeated trimming looks at."""
+    return candidates.groupBy(col).agg(F.count("*").alias("candidates"))
+
+
 def iterative_outlier_trim(
     candidates: DataFrame,
+    durations: DataFrame,
     k: float = DEFAULT_OUTLIER_K,
     col: str = "time_difference",
     positive: str = "event_value_in_usd",
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Trim high outliers repeatedly until none remains, then keep positive values.
 
-    Each round computes the mean m and sample deviation s of the current rows
-    (one distributed aggregation, a single row back to the driver) and drops
-    rows with ``col >= m + k * s``; it stops when s is NULL or nothing is at or
-    above the cut.  Output rows carry the final m, s and ``rounds``, the number
-    of rounds that dropped rows.  ``candidates`` should be a materialized
-    table, since it is scanned once per round.
+    Each round computes the mean m and sample deviation s of the current rows and
+    drops those with ``col >= m + k * s``; it stops when s is NULL or nothing is
+    at or above the cut.  Every round drops at least one distinct duration, so
+    the rounds come to an end.  Output rows carry the final m, s and ``rounds``,
+    the number of rounds that dropped rows.
+
+    ``durations`` is :func:`rows_per_duration`, best as a stored table: rounds run
+    over it alone, and the candidates are filtered once at the end.
     """
-    current = candidates
-    rounds = 0
+    current, kept, rounds = durations, F.lit(True), 0
     while True:
-        row = (
-            duration_stats(current, col)
-            .crossJoin(current.agg(F.max(F.col(col)).alias("_max")))
-            .collect()[0]
-        )
-        m, s = row["average"], row["standard_deviation"]
-        if s is None or rounds >= max_rounds:
-            break
-        cut = m + k * s
-        if row["_max"] is None or row["_max"] < cut:
+        stats = duration_stats(current, col, rows="candidates").first()
+        m, s = stats["average"], stats["standard_deviation"]
+        if s is None or stats["longest"] < m + k * s:
             break
-        current = current.filter(F.col(col) < F.lit(cut))
+        kept = F.col(col) < F.lit(m + k * s)
+        current = current.where(kept)
         rounds += 1
-    return current.filter(F.col(positive) > 0).select(
+    return candidates.where(kept & (F.col(positive) > 0)).select(
         *candidates.columns,
         F.lit(m).cast("double").alias("average"),
         F.lit(s).cast("double").alias("standard_deviation"),

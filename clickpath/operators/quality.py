@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.functions import to_timestamp_micros, utc_date
-from clickpath.operators.lookup import bounded_broadcast
 from clickpath.sources.tables import EVENT_COLUMNS
 
 
@@ -25,9 +24,7 @@ def duplicate_events(raw: DataFrame) -> DataFrame:
 
 
 def _mapped_flag(raw: DataFrame, channel_map: DataFrame) -> DataFrame:
-    keys = bounded_broadcast(
-        channel_map.select(F.col("campaign").alias("_mc")).distinct().withColumn("_mapped", F.lit(True))
-    )
+    keys = channel_map.select(F.col("campaign").alias("_mc"), F.lit(True).alias("_mapped"))
     return raw.join(keys, raw["campaign"] == keys["_mc"], "left").drop("_mc")
 
 

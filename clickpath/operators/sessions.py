@@ -5,14 +5,18 @@ in epoch microseconds, ``channel`` attached).  A session starts at a visitor's
 first event and at every event whose whole-second gap from the visitor's
 previous event exceeds the timeout.  The timeout is either fixed or derived as
 mean + k * sample deviation of the same-day, non-zero gaps.
+
+Reports do not go back to the events: :func:`session_days` reduces them to one
+row per session and date, and everything else is an aggregation of those rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions import (
+    cents,
     exact_mean,
     exact_stddev,
     long_mean,
@@ -24,12 +28,28 @@ from clickpath.functions import (
 )
 from clickpath.operators import timeline
 from clickpath.operators.timeline import DEFAULT_BUCKET_SECONDS, USER
+from clickpath.plans.storage import write_table
 
 # Multiplier of the gap deviation in the derived timeout.
 DEFAULT_K = 1.5
 # Event names that open a visit rather than show a page; bounces ignore them.
 IGNORED_FOR_BOUNCE = ("session_start", "first_visit")
 
+SESSION = (USER, "session_no")
+
+# How the columns of session-days combine, within a session or across parts.
+DAY_TOTALS = {
+    "start_us": F.min,
+    "end_us": F.max,
+    "event_count": F.sum,
+    "pages_viewed": F.sum,
+    "purchases": F.sum,
+    "revenue_cents": F.sum,
+    "revenue_rows": F.sum,
+    "opening": F.min,
+    "last_touch": F.max,
+}
+
 
 def event_gaps(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per event: whole seconds since the visitor's previous event and until the next.
@@ -49,43 +69,28 @@ def event_gaps(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
     )
 
 
-def inactivity_gap(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Adds ``inactivity_time``: whole seconds since the visitor's previous event."""
-    nb = timeline.neighbours(events, bucket_seconds)
-    return nb.withColumn("inactivity_time", whole_seconds("prev_ts", "ts")).drop(
-        "prev_ts", "next_ts", timeline.BUCKET
-    )
-
-
-def next_event_gap(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Adds ``next_event_timestamp`` and ``time_difference`` to the next event."""
-    nb = timeline.neighbours(events, bucket_seconds)
-    return (
-        nb.withColumn("next_event_timestamp", to_timestamp_micros("next_ts"))
-        .withColumn("time_difference", whole_seconds("ts", "next_ts"))
-        .drop("prev_ts", "next_ts", timeline.BUCKET)
-    )
-
-
-def session_threshold(
-    events: DataFrame, k: float = DEFAULT_K, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
-) -> DataFrame:
+def session_threshold(pauses: DataFrame, k: float = DEFAULT_K) -> DataFrame:
     """One row: gap_count, average_inactivity_time, stdev and threshold = mean + k * stdev.
 
-    Gaps are whole seconds between a visitor's consecutive events that fall on
-    the same UTC date, zeros excluded.  Sums are exact integers, so the
-    statistics do not depend on partitioning.
+    ``pauses`` comes from :func:`timeline.visitor_pauses`.  Gaps are whole
+    seconds between a visitor's consecutive events that fall on the same UTC
+    date, zeros excluded.  Sums are exact integers, so the statistics do not
+    depend on partitioning.
     """
-    local = timeline.local_neighbours(events, bucket_seconds)
-    g = timeline.gap_statistics(timeline.bucket_edges(local))
-    n, s1, s2 = F.col("gap_count"), F.col("gap_sum"), F.col("gap_sumsq")
-    mean = F.when(n > 0, exact_mean(n, s1))
-    sd = exact_stddev(n, s1, s2)
-    return g.select(
-        n.alias("gap_count"),
+    gap = F.col("gap")
+    sums = timeline.timeout_gaps(pauses).agg(
+        F.count(gap).alias("gap_count"),
+        F.sum(gap).alias("s1"),
+        F.sum((gap * gap).cast("decimal(38,0)")).alias("s2"),
+    )
+    n = F.col("gap_count")
+    mean = F.when(n > 0, exact_mean(n, F.col("s1")))
+    deviation = exact_stddev(n, F.col("s1"), F.col("s2"))
+    return sums.select(
+        "gap_count",
         mean.alias("average_inactivity_time"),
-        sd.alias("stdev"),
-        (mean + F.lit(float(k)) * sd).alias("threshold"),
+        deviation.alias("stdev"),
+        (mean + F.lit(float(k)) * deviation).alias("threshold"),
     )
 
 
@@ -94,26 +99,35 @@ def sessionize(
     threshold: float | None = None,
     k: float = DEFAULT_K,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Tags every event with its session.
 
     ``threshold`` is a fixed timeout in seconds; ``None`` derives it from the
-    data with :func:`session_threshold` (the one-row statistics are joined by
-    broadcast, so the plan stays lazy and the events are shuffled once).
+    data with :func:`session_threshold`.  The derived timeout and the session
+    starts both come from the pauses between events.  With a ``run_dir`` those
+    are stored there, and ``events`` is scanned once to make them and once to be
+    tagged; without one they are computed for each of the two uses.
+
     Adds ``session_no`` (1, 2, ... per visitor over the whole input),
     ``session_id`` (visitor-ordinal), and ``session_start_at_us`` /
     ``next_session_start_at_us`` in epoch microseconds.
     """
+    pauses = timeline.visitor_pauses(events, bucket_seconds)
     if threshold is None:
-        stats = session_threshold(events, k, bucket_seconds)
-        tagged = timeline.assign_sessions(events, "threshold", bucket_seconds, stats=stats)
-    else:
-        tagged = timeline.assign_sessions(events, float(threshold), bucket_seconds)
-    return tagged.withColumn(
-        "session_id", F.concat(F.col(USER), F.lit("-"), F.col("session_no").cast("string"))
+        if run_dir is not None:
+            pauses = write_table(pauses, f"{run_dir}/pauses")
+        threshold = session_threshold(pauses, k).select("threshold")
+    return timeline.assign_sessions(events, pauses, threshold, bucket_seconds).withColumn(
+        "session_id", session_id()
     )
 
 
+def session_id():
+    """``<visitor>-<ordinal>``, the printed id of a session."""
+    return F.concat(F.col(USER), F.lit("-"), F.col("session_no").cast("string"))
+
+
 def sessionized_events(sessioned: DataFrame) -> DataFrame:
     """The public columns of a sessionized event frame."""
     return sessioned.select(
@@ -130,49 +144,75 @@ def sessionized_events(sessioned: DataFrame) -> DataFrame:
     )
 
 
-def session_summary(sessioned: DataFrame) -> DataFrame:
-    """One row per session with bounds, counts, revenue and its opening row.
+def session_days(
+    sessioned: DataFrame, ignore: tuple[str, ...] = IGNORED_FOR_BOUNCE
+) -> DataFrame:
+    """One row per session and UTC date: bounds, counts, revenue, opening row, last touch.
 
-    The opening row is the first row at the session's start time ordered by
-    channel (NULLs last) then event name.  Everything is one aggregation keyed
-    by (visitor, session) with map-side partial aggregation, so even a session
-    holding a large share of all rows is combined before the shuffle.
+    ``pages_viewed`` counts the events other than the names in ``ignore``.  The
+    opening row is the first one ordered by time, channel (NULLs last) and event
+    name.  ``last_touch`` is the latest event with a channel (greatest channel on
+    a tie).  All of it is combined before the shuffle, so a session holding a
+    large share of all rows stays small.
     """
     opening = F.struct(
-        F.col("ts"),
-        F.col("channel").isNull(),
-        F.col("channel"),
-        F.col("event_name"),
-        F.col("event_date"),
-        F.col("category"),
+        "ts", F.col("channel").isNull().alias("no_channel"), "channel", "event_name", "event_date", "category"
     )
-    agg = sessioned.groupBy(USER, "session_no").agg(
-        F.min("ts").alias("_start"),
-        F.max("ts").alias("_end"),
-        F.max("next_session_start_at_us").alias("_next"),
-        F.count(F.lit(1)).alias("event_count"),
+    return sessioned.groupBy(*SESSION, utc_date("ts").alias("activity_date")).agg(
+        F.min("ts").alias("start_us"),
+        F.max("ts").alias("end_us"),
+        F.count("*").alias("event_count"),
+        F.count_if(~F.col("event_name").isin(list(ignore))).alias("pages_viewed"),
         F.count_if(F.col("event_name") == "purchase").alias("purchases"),
-        F.sum(F.round(F.col("purchase_revenue_in_usd") * 100).cast("long")).alias("revenue_cents"),
-        F.min(opening).alias("_open"),
+        F.sum(cents("purchase_revenue_in_usd")).alias("revenue_cents"),
+        F.count("purchase_revenue_in_usd").alias("revenue_rows"),
+        F.min(opening).alias("opening"),
+        F.max(F.when(F.col("channel").isNotNull(), F.struct("ts", "channel"))).alias("last_touch"),
     )
-    start_date = utc_date("_start")
-    return agg.select(
-        USER,
-        "session_no",
-        F.concat(F.col(USER), F.lit("-"), F.col("session_no").cast("string")).alias("session_id"),
-        to_timestamp_micros("_start").alias("session_start_at"),
-        to_timestamp_micros("_end").alias("session_end_at"),
-        to_timestamp_micros("_next").alias("next_session_start_at"),
-        whole_seconds("_start", "_end").alias("duration_seconds"),
+
+
+def combined_days(days: DataFrame, *keys: str) -> DataFrame:
+    """Session-days combined into one row per ``keys``."""
+    return days.groupBy(*keys).agg(*[how(c).alias(c) for c, how in DAY_TOTALS.items()])
+
+
+def joined_sessions(days: DataFrame, timeout_seconds: float) -> DataFrame:
+    """Session-days of the whole input, from those of parts sessionized one by one.
+
+    More events only shorten gaps, so events that share a session within a part
+    share one in the whole.  Laid out by time, the parts' session-days are
+    therefore cut anew wherever the gap to all earlier ones exceeds the timeout.
+    """
+    in_order = Window.partitionBy(USER).orderBy("start_us", "end_us")
+    reached = F.max("end_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = reached.isNull() | (whole_seconds(reached, F.col("start_us")) > timeout_seconds)
+    numbered = days.withColumn("starts", starts.cast("long")).withColumn(
+        "session_no", F.sum("starts").over(in_order)
+    )
+    return combined_days(numbered, *SESSION, "activity_date")
+
+
+def session_summary(days: DataFrame) -> DataFrame:
+    """One row per session with bounds, counts, revenue, opening row and last touch."""
+    opening_date = parse_event_date("opening.event_date")
+    return combined_days(days, *SESSION).select(
+        *SESSION,
+        session_id().alias("session_id"),
+        to_timestamp_micros("start_us").alias("session_start_at"),
+        to_timestamp_micros("end_us").alias("session_end_at"),
+        whole_seconds("start_us", "end_us").alias("duration_seconds"),
         "event_count",
         "purchases",
         "revenue_cents",
-        F.col("_open.channel").alias("opening_channel"),
-        weekday_label(parse_event_date("_open.event_date")).alias("week_day"),
-        parse_event_date("_open.event_date").alias("opening_event_date"),
-        F.col("_open.category").alias("opening_category"),
-        start_date.alias("start_date"),
-        utc_date("_end").alias("end_date"),
+        "revenue_rows",
+        F.col("opening.channel").alias("opening_channel"),
+        F.col("last_touch.channel").alias("last_channel"),
+        to_timestamp_micros("last_touch.ts").alias("last_touch_at"),
+        weekday_label(opening_date).alias("week_day"),
+        opening_date.alias("opening_event_date"),
+        F.col("opening.category").alias("opening_category"),
+        utc_date("start_us").alias("start_date"),
+        utc_date("end_us").alias("end_date"),
     )
 
 
@@ -193,31 +233,22 @@ def session_table(sessions: DataFrame) -> DataFrame:
     )
 
 
-session_durations = session_table
-
-
 def session_starts(sessions: DataFrame) -> DataFrame:
     """One row per session start: id, start, the visitor's next start, weekday, channel."""
+    by_visitor = Window.partitionBy(USER).orderBy("session_no")
     return sessions.select(
         "session_id",
-        USER,
-        "session_no",
+        *SESSION,
         "session_start_at",
-        "next_session_start_at",
+        F.lead("session_start_at").over(by_visitor).alias("next_session_start_at"),
         "week_day",
         F.col("opening_channel").alias("channel"),
     )
 
 
-def session_day_activity(
-    sessioned: DataFrame, ignore: tuple[str, ...] = IGNORED_FOR_BOUNCE
-) -> DataFrame:
-    """Pages viewed per session and UTC date: rows other than the ignored names."""
-    return (
-        sessioned.filter(~F.col("event_name").isin(list(ignore)))
-        .groupBy(USER, "session_no", utc_date("ts").alias("activity_date"))
-        .agg(F.count("event_name").alias("pages_viewed"))
-    )
+def session_day_activity(days: DataFrame) -> DataFrame:
+    """Pages viewed per session and UTC date, for the dates with any."""
+    return days.where("pages_viewed > 0").select(*SESSION, "activity_date", "pages_viewed")
 
 
 def daily_session_duration(sessions: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ buckets: windows run per (visitor, bucket), and a small per-bucket table, whose
 size per visitor is bounded by the covered time span rather than by the number
 of events, stitches neighbouring buckets together.
 
-All frames produced here stay hash-partitioned by (visitor, bucket), so the
-per-bucket aggregates and the joins back to the rows reuse one shuffle of the
-events.
+Sessions depend on times alone.  :func:`visitor_pauses` reduces the events to
+the pauses between them; the timeout, the session starts and the sweep over
+several timeouts all come from that narrow table, and the events themselves are
+only read to be tagged.
 """
 
 from __future__ import annotations
@@ -24,9 +25,8 @@ USER = "user_pseudo_id"
 TS = "ts"
 BUCKET = "_bucket"
 
-# Width of a timeline bucket.  It divides a day, so a bucket never spans two
-# UTC dates.  Narrower buckets spread a heavy visitor over more tasks; wider
-# ones make the per-bucket table smaller.
+# Width of a timeline bucket.  Narrower buckets spread a heavy visitor over more
+# tasks; wider ones make the per-bucket table smaller.
 DEFAULT_BUCKET_SECONDS = 3600
 
 
@@ -39,181 +39,135 @@ def event_order(df: DataFrame) -> list[Column]:
     return order
 
 
-def _check_bucket(bucket_seconds: int) -> int:
-    if bucket_seconds <= 0 or 86_400 % bucket_seconds:
-        raise ValueError("bucket_seconds must be a positive divisor of 86400")
-    return bucket_seconds * MICROS_PER_SECOND
-
-
 def with_bucket(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Adds ``_bucket``: the index of the fixed time bucket holding each row."""
-    width = _check_bucket(bucket_seconds)
+    if bucket_seconds <= 0:
+        raise ValueError("bucket_seconds must be positive")
+    width = bucket_seconds * MICROS_PER_SECOND
     ts = F.col(TS)
     start = ts - F.pmod(ts, F.lit(width))
     return events.withColumn(BUCKET, F.call_function("div", start, F.lit(width)))
 
 
-def local_neighbours(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Rows with ``_prev_local`` / ``_next_local``: neighbour times inside the bucket."""
-    bucketed = with_bucket(events, bucket_seconds)
-    w = Window.partitionBy(USER, BUCKET).orderBy(*event_order(events))
-    return bucketed.withColumn("_prev_local", F.lag(TS).over(w)).withColumn(
-        "_next_local", F.lead(TS).over(w)
+def neighbours(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Every row with ``prev_ts`` and ``next_ts``: the times of the visitor's
+    previous and next row in event order (NULL at the ends of the timeline)."""
+    rows = with_bucket(events, bucket_seconds)
+    by_visitor = Window.partitionBy(USER).orderBy(BUCKET)
+    edges = (
+        rows.groupBy(USER, BUCKET)
+        .agg(F.min(TS).alias("_first"), F.max(TS).alias("_last"))
+        .select(
+            USER,
+            BUCKET,
+            F.lag("_last").over(by_visitor).alias("_prev_last"),
+            F.lead("_first").over(by_visitor).alias("_next_first"),
+        )
+    )
+    inside = Window.partitionBy(USER, BUCKET).orderBy(*event_order(events))
+    return (
+        rows.withColumn("prev_ts", F.lag(TS).over(inside))
+        .withColumn("next_ts", F.lead(TS).over(inside))
+        .join(edges, [USER, BUCKET])
+        .withColumn("prev_ts", F.coalesce("prev_ts", "_prev_last"))
+        .withColumn("next_ts", F.coalesce("next_ts", "_next_first"))
+        .drop("_prev_last", "_next_first", BUCKET)
     )
 
 
-def _same_day_gap(prev: Column, cur: Column) -> tuple[Column, Column]:
-    """(whole-second gap, whether it feeds the timeout statistics)."""
-    gap = whole_seconds(prev, cur)
-    keep = prev.isNotNull() & (utc_date(prev) == utc_date(cur)) & (gap != 0)
-    return gap, keep
-
-
-def bucket_edges(local: DataFrame) -> DataFrame:
-    """One row per (visitor, bucket): first and last time, neighbour buckets' edges
-    and the partial gap statistics of the in-bucket gaps.
+def visitor_pauses(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """One row per (visitor, bucket) with the pauses between the visitor's events.
 
-    Columns: visitor, bucket, ``_first``, ``_last``, ``_prev_last`` (last time of
-    the visitor's previous non-empty bucket), ``_next_first``, ``_n``, ``_s1``,
-    ``_s2`` (count, sum and sum of squares of same-day, non-zero in-bucket gaps).
+    ``pauses`` is an array of (``prev``, ``at``): an event's time and the time of
+    the event before it, for every event at least one whole second after its
+    predecessor, so a bucket has at most one entry per second.  The bucket's
+    first event always has an entry, whose ``prev`` lies in an earlier bucket or
+    is NULL for the visitor's very first event.  ``last`` is the bucket's last
+    event time.
     """
-    gap, keep = _same_day_gap(F.col("_prev_local"), F.col(TS))
-    kept = F.when(keep, gap)
-    edges = local.groupBy(USER, BUCKET).agg(
-        F.min(TS).alias("_first"),
-        F.max(TS).alias("_last"),
-        F.count(kept).alias("_n"),
-        F.sum(kept).alias("_s1"),
-        F.sum((kept * kept).cast("decimal(38,0)")).alias("_s2"),
+    inside = Window.partitionBy(USER, BUCKET).orderBy(TS)
+    rows = with_bucket(events.select(USER, TS), bucket_seconds).withColumn(
+        "prev", F.lag(TS).over(inside)
+    )
+    pause = F.when(whole_seconds("prev", TS) > 0, F.struct("prev", F.col(TS).alias("at")))
+    buckets = rows.groupBy(USER, BUCKET).agg(
+        F.min(TS).alias("first"), F.max(TS).alias("last"), F.collect_list(pause).alias("inside")
     )
-    wb = Window.partitionBy(USER).orderBy(BUCKET)
-    return edges.withColumn("_prev_last", F.lag("_last").over(wb)).withColumn(
-        "_next_first", F.lead("_first").over(wb)
+    by_visitor = Window.partitionBy(USER).orderBy(BUCKET)
+    entry = F.struct(F.lag("last").over(by_visitor).alias("prev"), F.col("first").alias("at"))
+    return buckets.select(
+        USER, BUCKET, "last", F.concat(F.array(entry), F.array_sort("inside")).alias("pauses")
     )
 
 
-def gap_statistics(edges: DataFrame) -> DataFrame:
-    """One row: ``gap_count``, ``gap_sum``, ``gap_sumsq`` of all same-day, non-zero
-    gaps between a visitor's consecutive events (in-bucket and across buckets)."""
-    gap, keep = _same_day_gap(F.col("_prev_last"), F.col("_first"))
-    cross = F.when(keep, gap)
-    return edges.agg(
-        (F.coalesce(F.sum("_n"), F.lit(0)) + F.count(cross)).cast("long").alias("gap_count"),
-        (F.coalesce(F.sum("_s1"), F.lit(0)) + F.coalesce(F.sum(cross), F.lit(0))).cast("long").alias(
-            "gap_sum"
-        ),
-        (
-            F.coalesce(F.sum("_s2"), F.lit(0).cast("decimal(38,0)"))
-            + F.coalesce(F.sum((cross * cross).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)"))
-        )
-        .cast("decimal(38,0)")
-        .alias("gap_sumsq"),
-    )
+def timeout_gaps(pauses: DataFrame) -> DataFrame:
+    """One ``gap`` per pair of consecutive events of a visitor on the same UTC date
+    with a non-zero whole-second gap: the sample behind the derived timeout."""
+    pairs = pauses.select(F.explode("pauses").alias("p")).select("p.prev", "p.at")
+    return pairs.where(utc_date("prev") == utc_date("at")).select(
+        whole_seconds("prev", "at").alias("gap")
+    ).where("gap <> 0")
 
 
-def neighbours(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Every row with ``prev_ts`` and ``next_ts``: the times of the visitor's
-    previous and next row in event order (NULL at the ends of the timeline)."""
-    local = local_neighbours(events, bucket_seconds)
-    edges = bucket_edges(local).select(USER, BUCKET, "_prev_last", "_next_first")
-    joined = local.join(edges, [USER, BUCKET], "inner")
-    return joined.withColumn("prev_ts", F.coalesce("_prev_local", "_prev_last")).withColumn(
-        "next_ts", F.coalesce("_next_local", "_next_first")
-    ).drop("_prev_local", "_next_local", "_prev_last", "_next_first")
+def starting_pauses(timeout: Column) -> Column:
+    """The entries of ``pauses`` that end in a session start.
+
+    A visitor's first event starts a session, and so does every event whose
+    whole seconds since the one before exceed ``timeout``.  Under a NULL timeout
+    each visitor has one session.
+    """
+    return F.filter(
+        "pauses",
+        lambda p: p["prev"].isNull()
+        | F.coalesce(whole_seconds(p["prev"], p["at"]) > timeout, F.lit(False)),
+    )
 
 
 def assign_sessions(
     events: DataFrame,
-    threshold: float | Column | None,
+    pauses: DataFrame,
+    timeout: float | DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Tags every row with ``session_no``, ``session_start_at_us`` and
     ``next_session_start_at_us`` (epoch microseconds).
 
-    A row's time starts a session when it is the visitor's first time or when
-    the whole seconds since the visitor's previous (earlier) time exceed the
-    threshold; tied rows always share a session.  ``threshold`` is a number of
-    seconds, NULL (one session per visitor), or the name of a column of the
-    one-row ``stats`` frame, which is then cross-joined by broadcast.
+    ``pauses`` is :func:`visitor_pauses` of the same events and bucket width;
+    ``timeout`` is a number of seconds or a frame of one row and column.
 
-    Session starts of a bucket are gathered into a sorted array.  Starts are
-    more than ``threshold`` seconds apart, hence at least one second, so the
-    array never holds more than ``bucket_seconds`` entries.
+    Rows are joined on (visitor, bucket) to the bucket's session starts, without
+    being sorted by time.  Starts are more than ``timeout`` apart, so a bucket
+    has very few of them.
     """
-    local = local_neighbours(events, bucket_seconds)
-    edges = bucket_edges(local).select(USER, BUCKET, "_first", "_prev_last")
-
-    if isinstance(threshold, str):
-        one_row = F.broadcast(stats.select(F.col(threshold).alias("_T")))
-        local_t = local.crossJoin(one_row)
-        edges = edges.crossJoin(one_row)
-        t = F.col("_T")
+    if isinstance(timeout, DataFrame):
+        pauses = pauses.crossJoin(F.broadcast(timeout.toDF("_timeout")))
     else:
-        t = F.lit(threshold).cast("double")
-        local_t = local
-        edges = edges.withColumn("_T", t)
-
-    starts_local = F.when(
-        F.col("_prev_local").isNotNull() & (whole_seconds("_prev_local", TS) > t), F.col(TS)
-    )
-    starts = local_t.groupBy(USER, BUCKET).agg(
-        F.array_sort(F.collect_set(starts_local)).alias("_local_starts")
-    )
-    first_starts = F.col("_prev_last").isNull() | F.coalesce(
-        whole_seconds("_prev_last", "_first") > F.col("_T"), F.lit(False)
-    )
-    info = edges.join(starts, [USER, BUCKET], "inner").select(
-        USER,
-        BUCKET,
-        F.when(
-            first_starts, F.concat(F.array(F.col("_first")), F.col("_local_starts"))
-        ).otherwise(F.col("_local_starts")).alias("_starts"),
-    )
-    asc = Window.partitionBy(USER).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    desc = (
-        Window.partitionBy(USER)
-        .orderBy(F.col(BUCKET).desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    info = info.select(
+        pauses = pauses.withColumn("_timeout", F.lit(float(timeout)))
+    starts = F.transform(starting_pauses(F.col("_timeout")), lambda p: p["at"])
+    earlier = Window.partitionBy(USER).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(USER).orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
+    offsets = pauses.select(USER, BUCKET, starts.alias("_starts")).select(
         USER,
         BUCKET,
         "_starts",
-        F.coalesce(F.sum(F.size("_starts")).over(asc), F.lit(0)).cast("long").alias("_before"),
-        F.max(F.array_max("_starts")).over(asc).alias("_start_before"),
-        F.min(F.array_min("_starts")).over(desc).alias("_start_after"),
+        F.coalesce(F.sum(F.size("_starts")).over(earlier), F.lit(0)).alias("_before"),
+        F.max(F.array_max("_starts")).over(earlier).alias("_start_before"),
+        F.min(F.array_min("_starts")).over(later).alias("_start_after"),
     )
-    rows = local.drop("_prev_local", "_next_local").join(info, [USER, BUCKET], "inner")
     ts = F.col(TS)
-    k = F.size(F.filter("_starts", lambda x: x <= ts)).cast("long")
-    n_starts = F.size("_starts").cast("long")
+    position = F.size(F.filter("_starts", lambda x: x <= ts))
     return (
-        rows.withColumn("_k", k)
-        .withColumn("session_no", F.col("_before") + F.col("_k"))
+        with_bucket(events, bucket_seconds)
+        .join(offsets, [USER, BUCKET])
+        .withColumn("_position", position)
+        .withColumn("session_no", F.col("_before") + F.col("_position"))
         .withColumn(
             "session_start_at_us",
-            F.when(F.col("_k") > 0, F.element_at("_starts", F.col("_k").cast("int"))).otherwise(
-                F.col("_start_before")
-            ),
+            F.coalesce(F.get("_starts", F.col("_position") - 1), F.col("_start_before")),
         )
         .withColumn(
             "next_session_start_at_us",
-            F.when(
-                F.col("_k") < n_starts, F.element_at("_starts", (F.col("_k") + 1).cast("int"))
-            ).otherwise(F.col("_start_after")),
+            F.coalesce(F.get("_starts", F.col("_position")), F.col("_start_after")),
         )
-        .drop("_starts", "_before", "_start_before", "_start_after", "_k")
+        .drop("_starts", "_before", "_start_before", "_start_after", "_position")
     )
-
-
-def timeout_gaps(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """One ``gap`` per pair of consecutive events of a visitor on the same UTC date
-    with a non-zero whole-second gap: the sample behind the derived timeout."""
-    local = local_neighbours(events, bucket_seconds)
-    gap, keep = _same_day_gap(F.col("_prev_local"), F.col(TS))
-    inner = local.filter(keep).select(gap.alias("gap"))
-    edges = bucket_edges(local)
-    cross_gap, cross_keep = _same_day_gap(F.col("_prev_last"), F.col("_first"))
-    cross = edges.filter(cross_keep).select(cross_gap.alias("gap"))
-    return inner.unionByName(cross)

@@ -2,10 +2,11 @@
 
 Each function takes a Spark session and the folder holding the shop's tables
 (``raw_events``, ``channel_map``, ``funnel_steps``, ``intraday_events`` as
-Parquet), reads them with declared schemas and returns the report as a lazy
-DataFrame.  Functions documented as jobs also write their tables under the
-shared folder named by ``spark.checkpoint.dir`` (or ``output_dir``) and return
-the written table.
+Parquet), reads them with declared schemas and returns the report.  What a
+report reads more than once is first written under the shared folder named by
+``spark.checkpoint.dir``, so calling the function may run jobs.  Functions
+documented as jobs also write their result there (or to ``output_dir``) and
+return the written table.
 """
 
 from __future__ import annotations
@@ -18,17 +19,21 @@ from clickpath.operators import sessions as S
 from clickpath.operators import timeline
 from clickpath.operators.events import marketing_events as _marketing_events
 from clickpath.operators.events import prepare_events
-from clickpath.plans.storage import new_run_dir, write_table
+from clickpath.plans.storage import is_written, new_run_dir, write_table
 from clickpath.sources import (
     event_scan,
+    read_raw_events,
     read_channel_map,
     read_funnel_steps,
     read_intraday_events,
     table_path,
 )
+from clickpath.streaming import jobs as streams
 
 # The fixed inactivity timeout, in seconds, of the fixed-timeout session reports.
 FIXED_TIMEOUT_SECONDS = 4000
+# Seconds per timeline bucket; set it lower when a visitor's hour outgrows a task.
+BUCKET_CONF = "spark.clickpath.bucketSeconds"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -51,16 +56,35 @@ def events_table(spark: SparkSession, tables_dir: str, channels: bool = True) ->
     return prepare_events(raw, channel_map_table(spark, tables_dir) if channels else None)
 
 
+def bucket_seconds(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKET_CONF, str(timeline.DEFAULT_BUCKET_SECONDS)))
+
+
+def pauses_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pauses between each visitor's events."""
+    events = events_table(spark, tables_dir, channels=False)
+    return timeline.visitor_pauses(events, bucket_seconds(spark))
+
+
 def sessioned_table(
     spark: SparkSession, tables_dir: str, threshold: float | None = None
 ) -> DataFrame:
-    return S.sessionize(events_table(spark, tables_dir), threshold)
+    """Events with their session; the pauses behind a derived timeout are stored."""
+    events = events_table(spark, tables_dir)
+    run_dir = new_run_dir(spark, "sessionize")
+    return S.sessionize(events, threshold, bucket_seconds=bucket_seconds(spark), run_dir=run_dir)
+
+
+def session_days_table(
+    spark: SparkSession, tables_dir: str, threshold: float | None = None
+) -> DataFrame:
+    return S.session_days(sessioned_table(spark, tables_dir, threshold))
 
 
 def sessions_table(
     spark: SparkSession, tables_dir: str, threshold: float | None = None
 ) -> DataFrame:
-    return S.session_summary(sessioned_table(spark, tables_dir, threshold))
+    return S.session_summary(session_days_table(spark, tables_dir, threshold))
 
 
 # Preparation and sessionization ------------------------------------------------
@@ -71,11 +95,11 @@ def marketing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.event_gaps(events_table(spark, tables_dir))
+    return S.event_gaps(events_table(spark, tables_dir), bucket_seconds(spark))
 
 
 def session_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.session_threshold(events_table(spark, tables_dir, channels=False))
+    return S.session_threshold(pauses_table(spark, tables_dir))
 
 
 def sessionized_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +119,7 @@ def sessions_fixed_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_day_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.session_day_activity(sessioned_table(spark, tables_dir))
+    return S.session_day_activity(session_days_table(spark, tables_dir))
 
 
 def daily_session_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,25 +147,20 @@ def cross_midnight_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = events_table(spark, tables_dir)
-    return engagement.session_threshold_sweep(events, S.session_threshold(events))
+    pauses = write_table(pauses_table(spark, tables_dir), new_run_dir(spark, "threshold_sweep"))
+    return engagement.session_threshold_sweep(pauses, S.session_threshold(pauses))
 
 
 # Marketing reports ---------------------------------------------------------------
 
 
-def _daily_report(sessioned: DataFrame, sessions: DataFrame) -> DataFrame:
-    return engagement.daily_metrics(sessioned, sessions, S.session_day_activity(sessioned))
-
-
 def marketing_daily_report(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Job: sessionize with the derived timeout and write the daily marketing report."""
-    sessioned = sessioned_table(spark, tables_dir)
-    report = _daily_report(sessioned, S.session_summary(sessioned))
+    days = write_table(session_days_table(spark, tables_dir), new_run_dir(spark, "session_days"))
     out = output_dir or new_run_dir(spark, "marketing_daily_report")
-    return write_table(report, out).orderBy("event_date")
+    return write_table(engagement.daily_metrics(days), out).orderBy("event_date")
 
 
 def marketing_reports_batch(
@@ -150,19 +169,17 @@ def marketing_reports_batch(
     """Job: sessionize once, write the session table and the weekday, session-ordinal
     and daily reports from that one assignment; return the daily report.
 
-    The sessionized events are written first and every report reads them back,
-    so all four outputs rest on one session assignment and a lost executor
+    One row per session and date is written first and every report reads it
+    back, so all outputs rest on one session assignment and a lost executor
     never re-runs the sessionization.
     """
     out = output_dir or new_run_dir(spark, "marketing_reports")
-    sessioned = write_table(sessioned_table(spark, tables_dir), f"{out}/sessionized_events")
-    sessions = write_table(S.session_summary(sessioned), f"{out}/sessions")
+    days = write_table(session_days_table(spark, tables_dir), f"{out}/session_days")
+    sessions = write_table(S.session_summary(days), f"{out}/sessions")
     write_table(S.session_table(sessions), f"{out}/session_table")
     write_table(engagement.campaign_weekday_report(sessions), f"{out}/campaign_weekday_report")
-    attributed = attribution.attributed_events(sessioned)
-    write_table(attribution.session_number_report(attributed), f"{out}/session_number_report")
-    daily = write_table(_daily_report(sessioned, sessions), f"{out}/daily_report")
-    return daily.orderBy("event_date")
+    write_table(attribution.session_number_report(sessions), f"{out}/session_number_report")
+    return write_table(engagement.daily_metrics(days), f"{out}/daily_report").orderBy("event_date")
 
 
 def campaign_weekday_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,10 +199,7 @@ def channel_daily_conversion_rate(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def bounce_rate_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sessioned = sessioned_table(spark, tables_dir)
-    return engagement.bounce_rate_by_channel(
-        S.session_day_activity(sessioned), S.session_summary(sessioned)
-    )
+    return engagement.bounce_rate_by_channel(session_days_table(spark, tables_dir))
 
 
 def session_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,35 +207,35 @@ def session_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def last_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return attribution.last_touch(sessioned_table(spark, tables_dir))
+    return attribution.last_touch(sessions_table(spark, tables_dir))
 
 
 def attributed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return attribution.attributed_events_view(
-        attribution.attributed_events(sessioned_table(spark, tables_dir))
+    sessioned = sessioned_table(spark, tables_dir).select(
+        *attribution.PART, "ts", "event_name", "channel", "purchase_revenue_in_usd"
+    )
+    return attribution.attributed_events(
+        write_table(sessioned, new_run_dir(spark, "attributed_events"))
     )
 
 
 def session_number_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return attribution.session_number_report(
-        attribution.attributed_events(sessioned_table(spark, tables_dir))
-    )
+    return attribution.session_number_report(sessions_table(spark, tables_dir))
 
 
 def session_number_report_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return attribution.session_number_report(
-        attribution.attributed_events(sessioned_table(spark, tables_dir), attribution="none")
-    )
+    return attribution.session_number_report(sessions_table(spark, tables_dir), attributed=False)
 
 
 def daily_metrics_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return engagement.daily_metrics_by_channel(
-        attribution.attributed_events(sessioned_table(spark, tables_dir))
-    )
+    return engagement.daily_metrics_by_channel(session_days_table(spark, tables_dir))
 
 
 def last_touch_before_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return attribution.last_touch_before_conversion(sessioned_table(spark, tables_dir))
+    rows = attribution.touches_and_purchases(sessioned_table(spark, tables_dir))
+    return attribution.last_touch_before_conversion(
+        write_table(rows, new_run_dir(spark, "touches_and_purchases"))
+    )
 
 
 def last_touch_revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,7 +286,7 @@ def checkout_funnel_report(
 
 
 def funnel_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return funnel.funnel_summary(_funnel(spark, tables_dir), by=("event_date",))
+    return funnel.funnel_by_date(_funnel(spark, tables_dir))
 
 
 def funnel_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,7 +325,8 @@ def time_to_purchase_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return purchase.trim_outliers(time_to_purchase(spark, tables_dir))
+    candidates = time_to_purchase(spark, tables_dir)
+    return purchase.trim_outliers(write_table(candidates, new_run_dir(spark, "time_to_purchase")))
 
 
 def time_to_purchase_report(
@@ -340,11 +355,12 @@ def time_to_purchase_by_country(spark: SparkSession, tables_dir: str) -> DataFra
 def iterative_outlier_trim(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Job: time to purchase trimmed round after round; candidates are written once
-    so every round scans a small table instead of recomputing the pipeline."""
+    """Job: time to purchase trimmed round after round.  The rounds run over the number
+    of candidates per duration, a small table written once."""
     out = output_dir or new_run_dir(spark, "iterative_outlier_trim")
     candidates = write_table(time_to_purchase(spark, tables_dir), f"{out}/candidates")
-    return purchase.iterative_outlier_trim(candidates)
+    durations = write_table(purchase.rows_per_duration(candidates), f"{out}/durations")
+    return purchase.iterative_outlier_trim(candidates, durations)
 
 
 def user_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,9 +387,7 @@ def approx_time_to_purchase_quantiles(spark: SparkSession, tables_dir: str) -> D
 
 
 def approx_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_gap_quantiles(
-        timeline.timeout_gaps(events_table(spark, tables_dir, channels=False))
-    )
+    return approx.approx_gap_quantiles(timeline.timeout_gaps(pauses_table(spark, tables_dir)))
 
 
 # Ingestion and the intraday merge ----------------------------------------------
@@ -387,30 +401,40 @@ def event_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """Job: validate the raw export, write quarantined rows with their reason and the
     clean typed table partitioned by ``event_date``; return the clean table.
 
-    The schema is checked before anything is read, so a missing required column
-    fails the job before it writes.  Validation is one pass; the checked rows are
-    written once and both outputs are split from that written copy.
+    The schema is checked before anything is read, so a missing column fails the
+    job before it writes.  Both outputs are filtered from the source.  Rows are
+    gathered by date before the write, large dates over several tasks, so that a
+    date does not end up in one small file per task.
     """
-    raw = raw_table(spark, tables_dir)
+    checked = ingest.with_reject_reason(raw_table(spark, tables_dir))
     out = output_dir or new_run_dir(spark, "event_ingest")
-    checked = write_table(ingest.with_reject_reason(raw), f"{out}/checked")
     write_table(ingest.quarantined_events(checked), f"{out}/quarantine")
-    return write_table(ingest.typed_events(checked), f"{out}/events", ("event_date",))
+    clean = ingest.typed_events(checked).hint("rebalance", "event_date")
+    return write_table(clean, f"{out}/events", ("event_date",))
 
 
-def intraday_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Job: merge the intraday feed into the event table and record the last
-    ``exported_at`` merged; return the merged table.
+def intraday_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Job: upsert the intraday feed into the stored event table; return that table.
 
-    Only the feed's new rows are computed and written; the merged table is the
-    event table plus those rows, so re-running on the output adds nothing.
+    ``store_dir`` keeps the merged ``events`` and, in ``merges``, the last
+    ``exported_at`` of each run.  The first run on a new store fills it with the
+    daily export.  Later runs take the feed from the last recorded time on,
+    that batch included, and append only rows that are not there yet: a run that
+    is repeated, or was stopped before it recorded its time, adds nothing twice.
     """
-    raw = raw_table(spark, tables_dir)
+    store = store_dir or new_run_dir(spark, "intraday_merge")
+    events_path, merges_path = f"{store}/events", f"{store}/merges"
     feed = intraday_table(spark, tables_dir)
-    out = output_dir or new_run_dir(spark, "intraday_merge")
-    added = write_table(ingest.new_intraday_rows(raw, feed), f"{out}/added")
-    write_table(feed.agg(F.max("exported_at").alias("last_exported_at")), f"{out}/watermark")
-    return raw.unionByName(added)
+    if not is_written(spark, events_path):
+        write_table(raw_table(spark, tables_dir), events_path)
+    if is_written(spark, merges_path):
+        last = spark.read.parquet(merges_path).agg(F.max("last_exported_at")).first()[0]
+        if last is not None:
+            feed = feed.where(F.col("exported_at") >= F.lit(last))
+    stored = read_raw_events(spark, events_path)
+    ingest.new_intraday_rows(stored, feed).write.mode("append").parquet(events_path)
+    feed.agg(F.max("exported_at").alias("last_exported_at")).write.mode("append").parquet(merges_path)
+    return read_raw_events(spark, events_path)
 
 
 def daily_conversions_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,19 +443,68 @@ def daily_conversions_after_merge(spark: SparkSession, tables_dir: str) -> DataF
 
 
 # Streaming -----------------------------------------------------------------------
+# Each job reads the export as a stream until nothing is left and returns the report
+# over all batches so far.  Given the same ``state_dir`` again, it goes on from there.
 
 
 def streaming_daily_conversions(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Job: stream the event export to completion (available-now trigger) and
-    return the running daily conversions report built from its batches."""
-    from clickpath.streaming import conversions
+    """Job: running daily purchases, mean revenue and distinct visitors."""
+    use_utc(spark)
+    out = state_dir or new_run_dir(spark, "streaming_daily_conversions")
+    return streams.daily_conversions(spark, table_path(tables_dir, "raw_events"), out)
+
 
+def streaming_checkout_funnel(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Job: running checkout funnel of every reporting date."""
     use_utc(spark)
-    out = output_dir or new_run_dir(spark, "streaming_daily_conversions")
-    query = conversions.start_daily_conversions(
-        conversions.event_stream(spark, table_path(tables_dir, "raw_events")), out
-    )
-    query.awaitTermination()
-    return conversions.daily_conversions_report(spark, out)
+    steps = funnel.funnel_step_names(read_funnel_steps(spark, table_path(tables_dir, "funnel_steps")))
+    out = state_dir or new_run_dir(spark, "streaming_checkout_funnel")
+    return streams.checkout_funnel(spark, table_path(tables_dir, "raw_events"), out, steps)
+
+
+def streaming_time_to_purchase(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Job: running daily time to first purchase, trimmed with the cut-off of all rows."""
+    use_utc(spark)
+    out = state_dir or new_run_dir(spark, "streaming_time_to_purchase")
+    return streams.time_to_purchase(spark, table_path(tables_dir, "raw_events"), out)
+
+
+def _streamed_days(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+    use_utc(spark)
+    channel_map = channel_map_table(spark, tables_dir)
+    events = table_path(tables_dir, "raw_events")
+    return streams.session_days(spark, events, state_dir, channel_map, FIXED_TIMEOUT_SECONDS)
+
+
+def streaming_sessions(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Job: the session table under the fixed timeout, late rows included."""
+    out = state_dir or new_run_dir(spark, "streaming_sessions")
+    sessions = S.session_table(S.session_summary(_streamed_days(spark, tables_dir, out)))
+    return write_table(sessions, new_run_dir(spark, "session_table"))
+
+
+def daily_metrics_incremental(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Job: the daily marketing report under the fixed timeout, kept current batch by batch."""
+    out = state_dir or new_run_dir(spark, "daily_metrics_incremental")
+    days = write_table(_streamed_days(spark, tables_dir, out), new_run_dir(spark, "session_days"))
+    return write_table(engagement.daily_metrics(days), new_run_dir(spark, "daily_report"))
+
+
+def streaming_event_ingest(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Job: append valid, typed rows to the clean table and the others to the quarantine."""
+    use_utc(spark)
+    raw_table(spark, tables_dir)  # fails on a wrong schema before the stream starts
+    out = state_dir or new_run_dir(spark, "streaming_event_ingest")
+    return streams.ingest_events(spark, table_path(tables_dir, "raw_events"), out)

@@ -55,3 +55,9 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written completely at ``path``, on whatever file system."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)

@@ -1,8 +1,7 @@
 """Declared schemas of the shop's analytics export and schema-checked readers.
 
 Every reader takes an explicit location, checks the stored schema against the
-declared one before any data is read (a missing or mistyped required column
-fails fast), and projects the declared columns in declared order.  Nothing is
+declared one before any data is read (a missing or mistyped column fails fast), and projects the declared columns in declared order.  Nothing is
 inferred from the data.
 """
 
@@ -11,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The sixteen columns of one tracked event, as the daily export delivers them.
@@ -53,10 +53,6 @@ FUNNEL_STEPS_SCHEMA = T.StructType(
     ]
 )
 
-# Columns without which the event reports cannot run at all.
-REQUIRED_EVENT_COLUMNS = ("event_date", "event_timestamp", "event_name", "user_pseudo_id")
-
-
 class SchemaMismatch(ValueError):
     """The stored table lacks a required column or stores it with another type."""
 
@@ -66,23 +62,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def check_schema(
-    stored: T.StructType,
-    declared: T.StructType,
-    required: tuple[str, ...] | None = None,
-) -> None:
-    """Fail unless every required declared column is stored with a compatible type.
+def check_schema(stored: T.StructType, declared: T.StructType) -> None:
+    """Fail unless every declared column is stored with a compatible type.
 
     Integers may widen (int to bigint) and timestamps may be stored with or
     without a zone; anything else must match exactly.
     """
     by_name = {f.name: f.dataType for f in stored.fields}
-    needed = set(required) if required is not None else {f.name for f in declared.fields}
     problems = []
     for field in declared.fields:
         if field.name not in by_name:
-            if field.name in needed:
-                problems.append(f"missing column {field.name!r}")
+            problems.append(f"missing column {field.name!r}")
             continue
         got = by_name[field.name]
         if not _compatible(got, field.dataType):
@@ -106,33 +96,19 @@ def _compatible(got: T.DataType, want: T.DataType) -> bool:
     return isinstance(want, times) and isinstance(got, times)
 
 
-def _read_declared(
-    spark: SparkSession,
-    path: str,
-    declared: T.StructType,
-    required: tuple[str, ...] | None = None,
-) -> DataFrame:
+def _read_declared(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     stored = spark.read.parquet(path)
-    check_schema(stored.schema, declared, required)
-    present = {f.name for f in stored.schema.fields}
-    from pyspark.sql import functions as F
-
-    cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(
-            f.name
-        )
-        for f in declared.fields
-    ]
-    return stored.select(*cols)
+    check_schema(stored.schema, declared)
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     """The daily event export at ``path``, checked against and projected to its schema.
 
-    The four key columns are required; optional descriptive columns that are
-    absent read as NULL.
+    All columns must be there: a lost one would otherwise turn into a report
+    without revenue or devices.
     """
-    return _read_declared(spark, path, RAW_EVENTS_SCHEMA, REQUIRED_EVENT_COLUMNS)
+    return _read_declared(spark, path, RAW_EVENTS_SCHEMA)
 
 
 def event_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,9 +118,7 @@ def event_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_intraday_events(spark: SparkSession, path: str) -> DataFrame:
     """The hourly intraday feed at ``path``: event columns plus ``exported_at``."""
-    return _read_declared(
-        spark, path, INTRADAY_EVENTS_SCHEMA, REQUIRED_EVENT_COLUMNS + ("exported_at",)
-    )
+    return _read_declared(spark, path, INTRADAY_EVENTS_SCHEMA)
 
 
 def read_channel_map(spark: SparkSession, path: str) -> DataFrame:

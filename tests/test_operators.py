@@ -10,7 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from clickpath.operators import approx, funnel, purchase, quality
+from clickpath.operators import approx, funnel, purchase, quality, timeline
 from clickpath.operators import sessions as S
 from clickpath.operators.events import prepare_events
 
@@ -80,7 +80,7 @@ def test_fixed_timeout_sessions_match_brute_force(spark, seed, bucket):
 def test_derived_threshold_matches_brute_force(spark, seed):
     rows = _random_events(seed)
     events = prepare_events(raw_frame(spark, rows))
-    row = S.session_threshold(events, bucket_seconds=600).collect()[0]
+    row = S.session_threshold(timeline.visitor_pauses(events, 600)).collect()[0]
     threshold, n = _brute_threshold(rows)
     assert row["gap_count"] == n
     assert row["threshold"] == pytest.approx(threshold, rel=1e-9)
@@ -167,7 +167,9 @@ def test_iterative_trim_matches_brute_force(spark):
             break
         kept = [w for w in kept if w < cut]
         rounds += 1
-    got = purchase.iterative_outlier_trim(candidates, k=2.0).collect()
+    got = purchase.iterative_outlier_trim(
+        candidates, purchase.rows_per_duration(candidates), k=2.0
+    ).collect()
     assert sorted(r["time_difference"] for r in got) == sorted(kept)
     assert {r["rounds"] for r in got} == {rounds}
 
@@ -188,7 +190,7 @@ def test_approx_daily_users_close_to_exact(spark):
     got = {r[0].isoformat(): r[1] for r in approx.approx_daily_users(events).collect()}
     assert len(got) == 3
     for users in got.values():
-        assert users == pytest.approx(1000, rel=0.1)
+        assert users == pytest.approx(1000, rel=0.05)
 
 
 def test_intraday_merge_adds_new_rows_once_and_is_rerunnable(spark):

@@ -1,45 +1,105 @@
-"""The streamed daily conversions equal the batch report, across batches and restarts."""
+"""Streamed reports equal the batch reports, whatever the batches, late rows and restarts."""
 
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
-from clickpath.operators import engagement
+import pytest
+
+from clickpath.operators import engagement, funnel, purchase
+from clickpath.operators import sessions as S
 from clickpath.operators.events import prepare_events
-from clickpath.streaming import conversions
+from clickpath.streaming import jobs
 
 from _compare import assert_same_rows
 from _events import event, micros, raw_frame
 
+NAMES = ["page_view", "session_start", "add_shipping_info", "add_payment_info", "purchase"]
+
 
-def test_stream_in_batches_with_late_rows_and_restart(spark):
-    first = [
-        event("a", micros(0, 10), "purchase", purchase_revenue_in_usd=10.005),
-        event("a", micros(0, 20)),
-        event(None, micros(0, 30), "purchase"),
-    ]
-    second = [
-        event("b", micros(1, 10), "purchase", purchase_revenue_in_usd=3.0),
-        event("b", micros(1, 10), "purchase", purchase_revenue_in_usd=3.0),
-    ]
-    # Arrives last but belongs to day 0.
-    late = [event("c", micros(0, 40), "purchase", purchase_revenue_in_usd=1.0)]
-    run = tempfile.mkdtemp(prefix="stream-test-")
-    src, state = os.path.join(run, "src"), os.path.join(run, "state")
-    batches = [first, second, late]
-    raw_frame(spark, batches[0]).coalesce(1).write.parquet(os.path.join(src, "part0"))
-    q = conversions.start_daily_conversions(conversions.event_stream(spark, os.path.join(src, "*")), state)
-    q.awaitTermination()
-    for i, rows in enumerate(batches[1:], start=1):
-        raw_frame(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
-        # A fresh start resumes from the checkpoint and reads only the new file.
-        q = conversions.start_daily_conversions(
-            conversions.event_stream(spark, os.path.join(src, "*")), state
+def _arriving_rows(seed=5, n=300):
+    """Made-up events, some repeated, in an order that differs from their times."""
+    rng = random.Random(seed)
+    rows = []
+    for _ in range(n):
+        at = micros(rng.randrange(3), rng.randrange(0, 86_400, 900)) + rng.choice([0, 1, 999_999])
+        name = rng.choice(NAMES)
+        row = event(
+            rng.choice(["a", "b", "c", None]),
+            at,
+            name,
+            campaign=rng.choice(["ad", "mail", None]),
+            purchase_revenue_in_usd=rng.choice([10.25, 3.0, None]) if name == "purchase" else None,
+            event_value_in_usd=rng.choice([0.0, 5.0, None]),
         )
-        q.awaitTermination()
-    got = conversions.daily_conversions_report(spark, state).toPandas()
-    everything = raw_frame(spark, first + second + late)
-    want = engagement.daily_conversions(prepare_events(everything)).toPandas()
-    assert_same_rows(got, want)
-    assert sorted(got["conversions"]) == [2, 2]
+        rows += [row] * rng.choice([1, 1, 1, 2])
+    return rows
+
+
+@pytest.fixture(scope="module")
+def arrivals(spark):
+    rows = _arriving_rows()
+    channels = spark.createDataFrame([("ad", "Paid"), ("mail", "Own")], "campaign string, channel string")
+    return rows, channels, prepare_events(raw_frame(spark, rows), channels)
+
+
+def _streamed(spark, rows, job):
+    """The report of ``job`` after three runs, each finding new files, two files a batch."""
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    source, state = f"{folder}/events", f"{folder}/state"
+    for i in range(6):
+        part = raw_frame(spark, rows[i::6]).coalesce(1)
+        part.write.mode("append").parquet(source)
+        if i % 2:
+            found = job(source, state)
+    return found
+
+
+def test_daily_conversions(spark, arrivals):
+    rows, _, events = arrivals
+    got = _streamed(spark, rows, lambda *p: jobs.daily_conversions(spark, *p, merge_every=2))
+    assert_same_rows(got.toPandas(), engagement.daily_conversions(events).toPandas())
+
+
+def test_checkout_funnel(spark, arrivals):
+    rows, _, events = arrivals
+    got = _streamed(spark, rows, lambda *p: jobs.checkout_funnel(spark, *p, funnel.CHECKOUT, merge_every=2))
+    assert_same_rows(got.toPandas(), funnel.funnel_by_date(funnel.funnel_table(events)).toPandas())
+
+
+def test_sessions_and_daily_report(spark, arrivals):
+    rows, channels, events = arrivals
+    got = _streamed(spark, rows, lambda *p: jobs.session_days(spark, *p, channels, 4000, merge_every=2))
+    want = S.session_days(S.sessionize(events, 4000))
+    for report in (lambda d: S.session_table(S.session_summary(d)), engagement.daily_metrics):
+        assert_same_rows(report(got).toPandas(), report(want).toPandas())
+
+
+def test_time_to_purchase(spark, arrivals):
+    rows, _, events = arrivals
+    got = _streamed(spark, rows, lambda *p: jobs.time_to_purchase(spark, *p, merge_every=2))
+    want = purchase.daily_time_to_purchase(purchase.trim_outliers(purchase.time_to_purchase(events)))
+    assert_same_rows(got.toPandas(), want.toPandas())
+
+
+def test_ingest_writes_every_row_once(spark, arrivals):
+    rows, _, _ = arrivals
+    states = []
+
+    def job(source, state):
+        states.append(state)
+        return jobs.ingest_events(spark, source, state)
+
+    clean = _streamed(spark, rows, job)
+    assert clean.count() == sum(r[3] is not None for r in rows)
+    assert spark.read.parquet(f"{states[-1]}/quarantine").count() == len(rows) - clean.count()
+
+
+def test_single_file_with_scheme(spark):
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    raw_frame(spark, [event("a", micros(0, 1), "purchase")]).coalesce(1).write.parquet(f"{folder}/t")
+    file = next(f for f in os.listdir(f"{folder}/t") if f.endswith(".parquet"))
+    got = jobs.daily_conversions(spark, f"file:{folder}/t/{file}", f"{folder}/state").collect()
+    assert [(r.conversions, r.user_count) for r in got] == [(1, 1)]
