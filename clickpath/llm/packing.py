@@ -8,61 +8,108 @@ from the number of pieces of each length: a small table, whatever the corpus.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from clickpath.plans.storage import write_table
 
 CAPACITY = 2048
 SPREAD = 64
 MOST_CACHED_WORDS = 1_000_000
+BYTES_AT_ONCE = 1_000_000
 
 
 class WordTokenizer:
     """Token ids of texts, looked up word by word.
 
-    For a tokenizer that never joins text across white space, a text's ids are
-    those of its words in order.  Words seen before come from a dictionary of
-    bounded size; new ones are encoded together, split by a special token.
+    For a tokenizer that never joins text across white space and marks the ends
+    of words, a text's ids are those of its words in order.  Words seen before
+    come from a dictionary of bounded size; a text's new ones are encoded
+    together.  Most are plain lower-case Latin letters, perhaps before
+    punctuation.  Those need no normalising and no pattern to split them, and
+    skip both.
     """
 
-    def __init__(self, path: str, separator: str = "<|endoftext|>"):
+    PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
+
+    def __init__(self, path: str, word_end: str = "</w>"):
         self.tokenizer = Tokenizer.from_file(path)
-        self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(word_end)]] = True
         self.ids: dict[bytes, bytes] = {}
 
-    def _encode(self, text: str) -> np.ndarray:
-        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        return np.array(found, "<u4")
-
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        plain = [w for w in words if b"<|" not in w]
-        ids = self._encode(self.separator.join(w.decode("utf-8", "replace") for w in plain))
-        cuts = np.flatnonzero(ids == self.separator_id)
-        starts, ends = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
-        learnt = {w: ids[s:e].tobytes() for w, s, e in zip(plain, starts, ends)}
-        for w in words:
-            if b"<|" in w:
-                learnt[w] = self._encode(w.decode("utf-8", "replace")).tobytes()
+        plain, other, parts, last = [], [], [], []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            match = self.PLAIN.fullmatch(text.lower() if text.isascii() else text)
+            if match:
+                plain.append(word)
+                parts += match.groups() if match[2] else [match[1]]
+                last += (False, True) if match[2] else (True,)
+            else:
+                other.append((word, text))
+        learnt = {}
+        if plain:
+            found = self.letters.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids
+            ids = np.array(found, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids])[last] + 4).tolist()
+            ids = ids.tobytes()
+            learnt = {w: ids[s:e] for w, s, e in zip(plain, [0, *ends], ends)}
+        if other:
+            found = self.tokenizer.encode(" ".join(text for _, text in other), add_special_tokens=False)
+            # Tokens belong to the word in which they start.
+            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+            reach = np.cumsum([len(text) + 1 for _, text in other])
+            ends = (4 * np.searchsorted(starts, reach)).tolist()
+            ids = np.array(found.ids, "<u4").tobytes()
+            learnt |= {w: ids[s:e] for (w, _), s, e in zip(other, [0, *ends], ends)}
         return learnt
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        words = (text or "").encode("utf-8", "surrogatepass").split()
-        ids = list(map(self.ids.get, words))
-        if None in ids:
-            new = self._learn(list({w for w, known in zip(words, ids) if known is None}))
-            ids = [new[w] if known is None else known for w, known in zip(words, ids)]
-            if len(self.ids) + len(new) > MOST_CACHED_WORDS:
-                self.ids.clear()
-            self.ids.update(new)
-        return b"".join(ids)
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers.
+
+        Texts are taken together up to ``BYTES_AT_ONCE``, so that new words are
+        encoded many at a time.
+        """
+        waiting, size = [], 0
+        for text in texts:
+            code = (text or "").encode("utf-8", "surrogatepass")
+            waiting.append(code.split())
+            size += len(code)
+            if size >= BYTES_AT_ONCE:
+                yield from self._encode(waiting)
+                waiting, size = [], 0
+        yield from self._encode(waiting)
+
+    def _encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        words = set().union(*texts)
+        known = dict(zip(words, map(self.ids.get, words)))
+        learnt = self._learn([word for word, ids in known.items() if ids is None])
+        known |= learnt
+        if len(self.ids) + len(learnt) > MOST_CACHED_WORDS:
+            self.ids.clear()
+        self.ids |= learnt
+        return (b"".join(map(known.__getitem__, text)) for text in texts)
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, which keeps the words of its earlier tasks."""
+    return WordTokenizer(path)
 
 
 def tokenized_pieces(
@@ -78,11 +125,11 @@ def tokenized_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(tokenizer_path)
+        words = word_tokenizer(tokenizer_path)
         for part in parts:
             rows = []
-            for doc_id, text in zip(part["doc_id"], part["text"]):
-                ids = words.encode(text) + end
+            for doc_id, ids in zip(part["doc_id"], words.encode(part["text"])):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(own) // 4, own))
