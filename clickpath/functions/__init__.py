@@ -9,7 +9,6 @@ from clickpath.functions.columns import (
     exact_mean,
     exact_stddev,
     long_mean,
-    money_mean,
     money_mean_2dp,
     parse_event_date,
     round_mean_2dp,
@@ -29,7 +28,6 @@ __all__ = [
     "exact_mean",
     "exact_stddev",
     "long_mean",
-    "money_mean",
     "money_mean_2dp",
     "parse_event_date",
     "round_mean_2dp",

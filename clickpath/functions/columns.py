@@ -77,17 +77,6 @@ def cents(amount: str | Column) -> Column:
     return F.round(_c(amount) * 100).cast("long")
 
 
-def money_mean(amount: str | Column) -> Column:
-    """Aggregate: exact mean of a two-decimal amount, unrounded; NULL when no values.
-
-    Summing integer cents keeps the total exact and independent of row order, so
-    the result does not drift with partitioning.
-    """
-    total = F.sum(cents(amount)).cast("double")
-    n = F.count(_c(amount))
-    return F.try_divide(total, (n * 100).cast("double"))
-
-
 def _rounded_quotient(total: Column, n: Column, scale: int) -> Column:
     """total / n rounded to ``scale`` decimals, halves away from zero, as a double.
 
