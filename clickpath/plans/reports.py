@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.operators import approx, attribution, engagement, funnel, ingest, purchase, quality
+from clickpath.operators import approx, attribution, engagement, funnel, ingest, journeys, navigation
+from clickpath.operators import orders, propensity, purchase, quality, retention
 from clickpath.operators import sessions as S
-from clickpath.operators import timeline
+from clickpath.operators import timeline, weekdays
 from clickpath.operators.events import marketing_events as _marketing_events
 from clickpath.operators.events import prepare_events
 from clickpath.plans.storage import is_written, new_run_dir, write_table
@@ -244,6 +245,43 @@ def last_touch_revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def channel_removal_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.channel_removal_effect(sessions_table(spark, tables_dir))
+
+
+def weekday_duration_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sessions = sessions_table(spark, tables_dir).select("opening_channel", "duration_seconds", "week_day")
+    return weekdays.weekday_duration_test(write_table(sessions, new_run_dir(spark, "session_durations")))
+
+
+# Visitors, pages and orders --------------------------------------------------------
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.visitor_retention(events_table(spark, tables_dir, channels=False))
+
+
+def page_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "page_flow")
+    views = write_table(navigation.page_views(sessioned_table(spark, tables_dir)), f"{out}/views")
+    return navigation.page_flow(write_table(navigation.page_transitions(views), f"{out}/transitions"))
+
+
+def order_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Job: write one row per sound order, and the other purchase rows with a reason
+    to ``quarantine``; return the orders."""
+    out = output_dir or new_run_dir(spark, "order_table")
+    purchases = orders.purchase_rows(raw_table(spark, tables_dir))
+    checked = write_table(orders.orders(purchases), f"{out}/checked")
+    write_table(orders.doubtful_purchases(purchases, checked), f"{out}/quarantine")
+    return write_table(checked.where("sound").drop("sound"), f"{out}/orders")
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sessions = propensity.early_sessions(sessioned_table(spark, tables_dir))
+    return propensity.purchase_propensity(write_table(sessions, new_run_dir(spark, "early_sessions")))
+
+
 # Data quality --------------------------------------------------------------------
 
 

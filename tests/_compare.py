@@ -31,7 +31,7 @@ def _dates(df: pd.DataFrame) -> pd.DataFrame:
     for c in df.columns:
         if pd.api.types.is_datetime64_any_dtype(df[c]):
             s = df[c]
-            if (s.dropna() == s.dropna().dt.normalize()).all() and "date" in c:
+            if (s.dropna() == s.dropna().dt.normalize()).all() and ("date" in c or c.endswith("_week")):
                 df[c] = s.dt.date
     return df
 
