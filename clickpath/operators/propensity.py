@@ -16,7 +16,7 @@ from clickpath.operators.sessions import SESSION, session_id
 EARLY_ACTIONS = (
     "page_view", "scroll", "view_item", "select_item", "add_to_cart", "begin_checkout", "add_shipping_info", "add_payment_info",
 )
-EARLY_SECONDS = 60
+EARLY_SECONDS = 180
 TRAINING_SHARE = 0.7
 
 

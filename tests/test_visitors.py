@@ -139,7 +139,7 @@ def test_propensity_learns_from_early_events_of_earlier_days(spark):
             rows.append(event(user, micros(day, 400), "purchase"))
     rows += [event("fast", micros(9, 0)), event("fast", micros(9, 5), "purchase")]
     sessions = propensity.early_sessions(_sessioned(spark, rows)).cache()
-    assert sessions.count() == 200  # a purchase within the first minute leaves nothing to predict
+    assert sessions.count() == 200  # an early purchase leaves nothing to predict
     found = propensity.purchase_propensity(sessions).collect()
     assert {r["start_date"].day for r in found} == {11, 12, 13}
     assert all((r["propensity"] > 0.5) == (r["purchased"] == 1) for r in found)
