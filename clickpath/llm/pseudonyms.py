@@ -99,11 +99,6 @@ def ssn_valid(text: str) -> bool:
     return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
 
 
-def phone_valid(text: str) -> bool:
-    """Whether a national number, whose area code comes first, could be dialled."""
-    return next(c for c in text if c.isdigit()) not in "01"
-
-
 def permute_date(text: str, key: bytes, undo: bool = False) -> str | None:
     """Another date in the notation of ``text``; None if it is not a date of 1900 to 2099."""
     layout = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
@@ -129,12 +124,9 @@ def pseudonym(kind: str, text: str, key: bytes, undo: bool = False) -> str | Non
         name, _, top = text.rpartition(".")
         return f"{permute_characters(name, key, undo=undo)}.{top}"
     if kind == "phone":
-        # The country code stays: it is part of the format.
+        # The country code stays: it is part of the format.  Area codes may start with any digit.
         code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text)[0]
-        national = text[len(code) :]
-        if not phone_valid(national):
-            return None
-        return code + permute_characters(national, key, phone_valid, undo)
+        return code + permute_characters(text[len(code) :], key, undo=undo)
     valid = {"card": luhn_valid, "ip": ip_valid, "ssn": ssn_valid}[kind]
     return permute_characters(text, key, valid, undo) if valid(text) else None
 
