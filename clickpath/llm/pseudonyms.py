@@ -23,16 +23,26 @@ ROUNDS = 10
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
-PATTERNS = re.compile(
-    r"(?P<email>(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8})"
-    r"|(?<![\w.+-])(?:"
-    r"(?P<date>\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})"
-    r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
-    r"|(?P<ssn>\d{3}-\d{2}-\d{4})"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,13})"
-    r")(?![\w-]|\.\d)"
-)
+EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}")
+# All other values lie within a run of digits and the characters that may stand between them.
+RUN = re.compile(r"[\d+(][\d ()/.+-]{5,}\d")
+BEFORE, AFTER = r"(?<![\w.+-])", r"(?![\w-]|\.\d)"
+START, END = re.compile(rf"{BEFORE}[\d+(]"), re.compile(AFTER)
+# In the order in which they are tried at each place.
+KINDS = {
+    kind: re.compile(f"(?:{pattern}){AFTER}")
+    for kind, pattern in {
+        "date": r"\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4}",
+        "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
+        "ssn": r"\d{3}-\d{2}-\d{4}",
+        "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3}",
+        "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,13}",
+    }.items()
+}
+# Card numbers in any other grouping.
+GROUPED_CARD = re.compile(rf"{BEFORE}\d(?:[ -]?\d){{12,18}}{AFTER}")
+LONGEST = 40  # characters, at least as many as any value but a mail address has
+SHORT_GROUP = re.compile(r"(?<!\d)\d{1,2}(?!\d)")
 
 
 def feistel(value: int, left: int, right: int, key: bytes, undo: bool = False) -> int:
@@ -99,24 +109,38 @@ def ssn_valid(text: str) -> bool:
     return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
 
 
-def permute_date(text: str, key: bytes, undo: bool = False) -> str | None:
-    """Another date in the notation of ``text``; None if it is not a date of 1900 to 2099."""
-    layout = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
+def date_layout(text: str) -> str:
+    """The notation of a date, for ``strptime`` and ``strftime``."""
+    return "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
+
+
+def date_valid(text: str) -> bool:
+    """Whether ``text`` is a date of 1900 to 2099."""
     try:
-        day = dt.datetime.strptime(text, layout).toordinal()
+        day = dt.datetime.strptime(text, date_layout(text)).toordinal()
     except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    day -= FIRST_DAY
+        return False
+    return FIRST_DAY <= day <= LAST_DAY
+
+
+def permute_date(text: str, key: bytes, undo: bool = False) -> str:
+    """Another date of 1900 to 2099 in the notation of ``text``."""
+    layout = date_layout(text)
+    day = dt.datetime.strptime(text, layout).toordinal() - FIRST_DAY
     while True:
         day = feistel(day, 271, 271, key, undo)
         if day <= LAST_DAY - FIRST_DAY:
             return dt.date.fromordinal(FIRST_DAY + day).strftime(layout)
 
 
-def pseudonym(kind: str, text: str, key: bytes, undo: bool = False) -> str | None:
-    """The pseudonym of one value, or None if it fails the validation of its kind."""
+def valid(kind: str, text: str) -> bool:
+    """Whether ``text``, which has the form of its kind, passes the validation of the kind."""
+    check = {"date": date_valid, "card": luhn_valid, "ip": ip_valid, "ssn": ssn_valid}.get(kind)
+    return check is None or check(text)
+
+
+def pseudonym(kind: str, text: str, key: bytes, undo: bool = False) -> str:
+    """The pseudonym of one valid value."""
     key = hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest()
     if kind == "date":
         return permute_date(text, key, undo)
@@ -127,23 +151,92 @@ def pseudonym(kind: str, text: str, key: bytes, undo: bool = False) -> str | Non
         # The country code stays: it is part of the format.  Area codes may start with any digit.
         code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text)[0]
         return code + permute_characters(text[len(code) :], key, undo=undo)
-    valid = {"card": luhn_valid, "ip": ip_valid, "ssn": ssn_valid}[kind]
-    return permute_characters(text, key, valid, undo) if valid(text) else None
+    return permute_characters(text, key, lambda new: valid(kind, new), undo)
 
 
-def pseudonymize(text: str, key: bytes, undo: bool = False) -> tuple[str, int]:
-    """``text`` with its personal data replaced, and how many values that were."""
-    count = 0
+def next_value(run: str, at: int) -> tuple[int, int, str] | None:
+    """``(start, end, kind)`` of the first value from ``at`` on in a run of digits and separators.
 
-    def replace(match: re.Match) -> str:
-        nonlocal count
-        new = pseudonym(match.lastgroup, match[0], key, undo)
-        if new is None:
-            return match[0]
-        count += 1
-        return new
+    Usual forms go first, so that a card number is told from an expiry date or
+    another number behind it.  Then come cards in other groupings, the longest
+    first.  Parts of a longer row of numbers count only if none of these is
+    shorter than three digits, as tables of small numbers would often pass the
+    check digit by chance.
+    """
+    tried = at
+    while start := START.search(run, at):
+        at = start.start()
+        for kind, pattern in KINDS.items():
+            if (m := pattern.match(run, at)) and valid(kind, m[0]):
+                return at, m.end(), kind
+        if m := GROUPED_CARD.match(run, at):
+            whole, tried = at >= tried, max(tried, m.end())
+            for end in [m.end(), *(i for i in range(m.end() - 1, at, -1) if run[i] in " -")]:
+                text = run[at:end]
+                if sum(c.isdigit() for c in text) < 13:
+                    break
+                if luhn_valid(text) and (whole and end == m.end() or not SHORT_GROUP.search(text)):
+                    return at, end, "card"
+        at += 1
+    return None
+
+
+def values_in(run: str) -> list[tuple[int, int, str]]:
+    """All values in a run of digits and separators, from left to right."""
+    found = []
+    while value := next_value(run, found[-1][1] if found else 0):
+        found.append(value)
+    return found
+
+
+def pseudonymize_run(run: str, key: bytes, undo: bool = False) -> tuple[str, int]:
+    """``run`` with its values replaced, and how many they were.
+
+    With the numbers beside it, a pseudonym can happen to form another value.
+    Then it is permuted again, until all values are found where they were.
+    Values are replaced from the right and restored from the left, so that each
+    has the same neighbours both times and the replacement can be undone.
+    """
+    found = values_in(run)
+
+    def still_found(i: int) -> bool:
+        reach = found[i][0] - LONGEST
+        while i >= 0 and found[i][0] > reach:
+            if next_value(run, found[i - 1][1] if i else 0) != found[i]:
+                return False
+            i -= 1
+        return True
+
+    for i in range(len(found)) if undo else reversed(range(len(found))):
+        start, end, kind = found[i]
+        while True:
+            run = run[:start] + pseudonym(kind, run[start:end], key, undo) + run[end:]
+            if still_found(i):
+                break
+    return run, len(found)
 
-    return PATTERNS.sub(replace, text), count
+
+def pseudonymize(text: str, key: bytes, undo: bool = False) -> tuple[str, int]:
+    """``text`` with its personal data replaced, and how many values that were."""
+    parts, count, at = [], 0, 0
+
+    def add_numbers(end: int) -> None:
+        nonlocal count, at
+        for m in RUN.finditer(text, at, end):
+            # A letter stands for neighbours that a value cannot have.
+            before = "" if START.match(text, m.start()) else "x"
+            after = "" if END.match(text, m.end()) else "x"
+            new, values = pseudonymize_run(before + m[0] + after, key, undo)
+            parts.extend((text[at : m.start()], new[len(before) : len(new) - len(after)]))
+            count, at = count + values, m.end()
+        parts.append(text[at:end])
+
+    for m in EMAIL.finditer(text):
+        add_numbers(m.start())
+        parts.append(pseudonym("email", m[0], key, undo))
+        count, at = count + 1, m.end()
+    add_numbers(len(text))
+    return "".join(parts), count
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
