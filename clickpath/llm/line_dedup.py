@@ -5,7 +5,8 @@ number of tokens, the next ones are the leading tokens, and below them stand
 the templates.  A template generalises variable fields: runs of digits always,
 and besides them one third of the tokens after the leading ones.  So two lines
 meet in a template when they have equal length and leading tokens and differ
-within one third of the rest.
+within one third of the rest.  Short lines also meet by chance, so their
+templates count only once many documents share them.
 """
 
 from __future__ import annotations
@@ -18,12 +19,21 @@ from clickpath.plans.storage import write_table
 LEADING_TOKENS = 3
 MIN_TOKENS = 5
 MIN_TOKENS_TO_VARY = 12
+DOCUMENTS_FOR_SHORT = 20
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces: a token is up to three characters.
+UNSPACED = (
+    r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]{1,3}"
+)
 
 
 def line_templates(line: Column, leading: int = LEADING_TOKENS) -> Column:
-    """Hashes of the templates that a line belongs to, as an array of longs.
+    """The templates that a line belongs to, as an array of ``template, short``.
 
-    Every line has the template of its own tokens, digits generalised.  Lines of
+    ``template`` is a hash; ``short`` marks lines of fewer than ``MIN_TOKENS``
+    tokens.  Every line has the template of its own tokens, digits generalised,
+    except short ones without a letter: these are the numbers of a table, or
+    blank lines and marks that belong to the layout.  Lines of
     ``MIN_TOKENS_TO_VARY`` tokens or more have three further ones, each with one
     third of the tokens after the leading ones left open.
     """
@@ -35,21 +45,27 @@ def line_templates(line: Column, leading: int = LEADING_TOKENS) -> Column:
         first = F.slice(tokens, leading + 1, F.greatest(a - leading, F.lit(0)))
         second = F.slice(tokens, a + 1, F.greatest(b - a, F.lit(0)))
         third = F.slice(tokens, b + 1, F.greatest(n - b, F.lit(0)))
-        whole = F.xxhash64(n, F.lit(0), tokens)
-        return F.when(n < MIN_TOKENS, F.array().cast("array<bigint>")).when(
-            n < MIN_TOKENS_TO_VARY, F.array(whole)
-        ).otherwise(
+        template = lambda *parts: F.struct(
+            F.xxhash64(n, *parts).alias("template"), (n < MIN_TOKENS).alias("short")
+        )
+        whole = template(F.lit(0), tokens)
+        return F.when(
+            (n < MIN_TOKENS) & ~line.rlike(r"\p{L}"), F.array().cast("array<struct<template:bigint,short:boolean>>")
+        ).when(n < MIN_TOKENS_TO_VARY, F.array(whole)).otherwise(
             F.array(
                 whole,
-                F.xxhash64(n, F.lit(1), head, second, third),
-                F.xxhash64(n, F.lit(2), head, first, third),
-                F.xxhash64(n, F.lit(3), head, first, second),
+                template(F.lit(1), head, second, third),
+                template(F.lit(2), head, first, third),
+                template(F.lit(3), head, first, second),
             )
         )
 
     masked = F.regexp_replace(F.trim(line), "[0-9]+", "0")
+    spaced = F.when(F.octet_length(line) < F.char_length(line) + 2, masked).otherwise(
+        F.trim(F.regexp_replace(masked, UNSPACED, " $0 "))
+    )
     # The one-element array holds the tokens, so that they are split only once.
-    return F.transform(F.array(F.split(masked, r"\s+")), of)[0]
+    return F.transform(F.array(F.split(spaced, r"\s+")), of)[0]
 
 
 def without_repeated_lines(docs: DataFrame, run_dir: str) -> DataFrame:
@@ -58,9 +74,10 @@ def without_repeated_lines(docs: DataFrame, run_dir: str) -> DataFrame:
     Adds ``lines_dropped`` and replaces ``text``; every document and every
     other column stays.  A template that recurs is kept in the document with the
     smallest ``doc_id``, so no content is lost to its own copies, and repeats
-    inside one document stay.  Lines of fewer than ``MIN_TOKENS`` tokens stay,
-    since short sentences recur by chance.  A null text stays null with no line
-    dropped; a document may end up with an empty text.
+    inside one document stay.  Lines of fewer than ``MIN_TOKENS`` tokens recur by
+    chance; they are dropped only if ``DOCUMENTS_FOR_SHORT`` documents have them.
+    A null text stays null with no line dropped; a document may end up with an
+    empty text.
 
     Only hashes are grouped and joined: the lines of a text that everybody
     copies meet in a minimum per template, made before the shuffle.  The tables
@@ -68,13 +85,18 @@ def without_repeated_lines(docs: DataFrame, run_dir: str) -> DataFrame:
     """
     lines = write_table(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc_id", "line_no", F.explode(line_templates(F.col("line"))).alias("template")),
+        .select("doc_id", "line_no", F.inline(line_templates(F.col("line")))),
         f"{run_dir}/lines",
     )
     recurring = write_table(
         lines.groupBy("template")
-        .agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-        .where("keeper < last")
+        .agg(
+            F.min("doc_id").alias("keeper"),
+            F.max("doc_id").alias("last"),
+            F.bool_or("short").alias("short"),
+            F.countDistinct(F.when(F.col("short"), F.col("doc_id"))).alias("documents"),
+        )
+        .where((F.col("keeper") < F.col("last")) & (~F.col("short") | (F.col("documents") >= DOCUMENTS_FOR_SHORT)))
         .select("template", "keeper"),
         f"{run_dir}/recurring",
     )
