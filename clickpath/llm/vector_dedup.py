@@ -2,8 +2,9 @@
 
 Vectors go to the cell of the nearest centroid.  As two near vectors may fall on
 either side of a border, a vector also visits the cells whose border lies within
-the distance that near vectors have across it.  Every vector is then compared
-with all members and visitors of its own cell by blocked matrix products.
+half the distance that near vectors can have: one of the two then visits the cell
+of the other.  Every vector is compared with all members and visitors of its own
+cell by blocked matrix products.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ BLOCK_ROWS = 4_096
 ROWS_AT_ONCE = 512
 
 
+def unit(column: pd.Series) -> np.ndarray:
+    """The vectors of ``column`` as rows, scaled to unit length."""
+    x = np.stack(column)
+    return x / np.linalg.norm(x, axis=1)[:, None]
+
+
 def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
     """Unit centroids of unit ``vectors``, started from evenly spaced rows."""
     centroids = vectors[np.linspace(0, len(vectors) - 1, cells).astype(int)].copy()
@@ -36,27 +43,34 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 10) -> np.nd
     return np.unique(centroids, axis=0)
 
 
-def local_links(
-    own_ids: np.ndarray,
-    own: np.ndarray,
-    other_ids: np.ndarray,
-    others: np.ndarray,
-    copies: np.ndarray,
-    threshold: float,
-) -> pd.DataFrame:
-    """Links between two blocks of unit vectors.
+def local_links(own: pd.DataFrame, others: pd.DataFrame, cell: int, threshold: float) -> pd.DataFrame:
+    """Links between two blocks of a cell, its own vectors and its members or visitors.
 
-    Returns ``vec_id, n_links, root``: for each linked row of ``own`` how many
-    vectors it links to, copies included, and for every linked row of either
-    block the smallest id that it reaches within the two blocks.
+    Both have ``vec_id, embedding, copies, cells``, the last with the home cell
+    first and then those visited.  Returns ``vec_id, n_links, root``: how many
+    vectors each linked row links to, copies included, and the smallest id that it
+    reaches within the two blocks.
+
+    Two members of the cell meet twice, once as ``own`` on either side, so only
+    ``own`` is credited.  A link with a visitor is credited to both.  If each of
+    the two visits the other's cell, it counts in the cell with the smaller number.
     """
+    own_ids, other_ids = own["vec_id"].to_numpy(), others["vec_id"].to_numpy()
+    x, y = unit(own["embedding"]), unit(others["embedding"])
+    homes = np.array([c[0] for c in others["cells"]])
+    visits = np.zeros((len(own), 1 + max(homes.max(), *(c.max() for c in own["cells"]))), bool)
+    for i, c in enumerate(own["cells"]):
+        visits[i, c] = True
+    earlier = np.flatnonzero(homes < cell)
     near = np.zeros((len(own), len(others)), bool)
     for at in range(0, len(own), ROWS_AT_ONCE):
         rows = slice(at, at + ROWS_AT_ONCE)
-        near[rows] = own[rows] @ others.T >= threshold
+        near[rows] = x[rows] @ y.T >= threshold
         near[rows] &= own_ids[rows, None] != other_ids
+        near[rows, earlier] &= ~visits[rows, homes[earlier]]
     a, b = near.any(axis=1), near.any(axis=0)
-    links = near[a] @ copies
+    links = near[a] @ others["copies"].to_numpy()
+    visitor_links = np.where(homes[b] == cell, 0, own["copies"].to_numpy() @ near[:, b])
     near, own_ids, other_ids = near[np.ix_(a, b)], own_ids[a], other_ids[b]
     own_root, other_root = own_ids.copy(), other_ids.copy()
     far = np.iinfo(np.int64).max
@@ -73,7 +87,7 @@ def local_links(
     return pd.DataFrame(
         {
             "vec_id": np.concatenate([own_ids, other_ids]),
-            "n_links": np.concatenate([links, np.zeros(len(other_ids), np.int64)]),
+            "n_links": np.concatenate([links, visitor_links]),
             "root": np.concatenate([own_root, other_root]),
         }
     )
@@ -91,9 +105,9 @@ def near_duplicate_vectors(
     and counted as links of each other.
 
     Centroids are fitted on at most ``SAMPLE_PER_CELL * MOST_CELLS`` rows.
-    Near vectors differ by at most sqrt(2 - 2 * threshold), which spreads over
-    all dimensions; a visit covers three standard deviations of its part across
-    the border.  Cells of any size are cut into blocks of about ``BLOCK_ROWS``.
+    Near vectors differ by at most sqrt(2 - 2 * threshold).  If they lie on two
+    sides of a border, their distances from it add up to no more than that, so the
+    closer one is within half of it.  Cells of any size are cut into blocks of about ``BLOCK_ROWS``.
     """
     usable = usable_vectors(embeddings)
     vectors = write_table(
@@ -103,10 +117,9 @@ def near_duplicate_vectors(
     n = vectors.count()
     cells = max(1, min(MOST_CELLS, n // ROWS_PER_CELL))
     sample = bounded_sample(vectors.select("vec_id", "embedding"), cells * SAMPLE_PER_CELL).toPandas()
-    unit = lambda column: (x := np.stack(column)) / np.linalg.norm(x, axis=1)[:, None]
     if n:
         centroids = spherical_kmeans(unit(sample["embedding"]), min(cells, n))
-        margin = 3 * np.sqrt((2 - 2 * threshold) / centroids.shape[1])
+        margin = np.sqrt(2 - 2 * threshold) / 2 + 1e-6
         apart = np.linalg.norm(centroids[:, None] - centroids, axis=2)
 
     @F.pandas_udf("array<int>")
@@ -118,10 +131,8 @@ def near_duplicate_vectors(
         reached[np.arange(len(home)), home] = False
         return pd.Series([np.array([h, *np.flatnonzero(r)], "i4") for h, r in zip(home, reached)])
 
-    members = write_table(
-        vectors.select("vec_id", "copies", "embedding", F.posexplode(cells_of("embedding")).alias("visit", "cell")),
-        f"{run_dir}/members",
-    )
+    routed = write_table(vectors.withColumn("cells", cells_of("embedding")), f"{run_dir}/routed")
+    members = routed.select("*", F.posexplode("cells").alias("visit", "cell"))
     home = F.col("visit") == 0
     blocks = lambda rows: F.ceil(F.greatest(rows, F.lit(1)) / BLOCK_ROWS).cast("int")
     grid = write_table(
@@ -132,21 +143,19 @@ def near_duplicate_vectors(
     )
     spread = lambda k: F.pmod(F.xxhash64("vec_id"), F.col(k)).cast("int")
     every = lambda k: F.explode(F.sequence(F.lit(0), F.col(k) - 1))
+    vector = ["vec_id", "embedding", "copies", "cells"]
     placed = members.join(grid, "cell")
     own = placed.where(home).toDF(*placed.columns).select(
-        "cell", spread("rows").alias("row"), every("columns").alias("column"), "vec_id", "embedding"
+        "cell", spread("rows").alias("row"), every("columns").alias("column"), *vector
     )
     others = placed.select(
-        "cell", every("rows").alias("row"), spread("columns").alias("column"), "vec_id", "embedding", "copies"
+        "cell", every("rows").alias("row"), spread("columns").alias("column"), *vector
     )
 
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if a.empty or b.empty:
             return pd.DataFrame({"vec_id": [], "n_links": [], "root": []})
-        return local_links(
-            a["vec_id"].to_numpy(), unit(a["embedding"]),
-            b["vec_id"].to_numpy(), unit(b["embedding"]), b["copies"].to_numpy(), threshold,
-        )
+        return local_links(a, b, a["cell"].iloc[0], threshold)
 
     keys = ["cell", "row", "column"]
     links = write_table(

@@ -24,14 +24,22 @@ def _rows(seed: int, n: int, copies: int) -> list[tuple]:
 
 
 def _usable(rows):
-    ids = [i for i, v, _ in rows if v and len(v) == 16 and None not in v and np.isfinite(v).all() and any(v)]
+    ids = [i for i, v, _ in rows if v and len(v) == len(rows[0][1]) and None not in v and np.isfinite(v).all() and any(v)]
     return np.array(ids), np.array([rows[i][1] for i in ids], "f4").astype("f8")
 
 
-def test_near_duplicates_match_brute_force(spark, run_dir, monkeypatch):
+def _flat_rows(seed: int, n: int) -> list[tuple]:
+    """Vectors of 64 dimensions that differ in three of them only."""
+    rng = np.random.default_rng(seed)
+    x = np.zeros((n, 64), "f4")
+    x[:, :3] = rng.standard_normal((n, 3))
+    return [(i, v.tolist(), 0) for i, v in enumerate(x)]
+
+
+@pytest.mark.parametrize("rows", [_rows(1, 300, 80), _flat_rows(3, 600)])
+def test_near_duplicates_match_brute_force(spark, run_dir, monkeypatch, rows):
     monkeypatch.setattr(vector_dedup, "ROWS_PER_CELL", 60)
     monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 50)
-    rows = _rows(1, 300, 80)
     found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), run_dir)
     found = {r.vec_id: r for r in found.collect()}
     assert sorted(found) == [r[0] for r in rows]
