@@ -67,17 +67,16 @@ def scan_new_versions(
 ) -> tuple[DataFrame, DataFrame]:
     """Scan the contents of ``texts`` that ``ledger`` does not know.
 
-    ``texts`` has ``path`` (unique, any type) and ``text``; a null text counts as
-    empty.  ``ledger`` has ``content, rule_version, spans`` from earlier runs.
+    ``texts`` has ``path`` (any type) and ``text``, with one row for each version of
+    a path; a null text counts as empty.  ``ledger`` has ``content, rule_version, spans`` from earlier runs.
 
     Returns ``(findings, versions)``: the ledger's rows to add, and ``path,
     content`` for all of ``texts``.  Both are stored below ``run_dir``.
     """
     text = F.coalesce("text", F.lit(""))
-    versions = write_table(
-        texts.select("path", F.unhex(F.sha2(text, 256)).alias("content")), f"{run_dir}/versions"
-    )
-    unseen = versions.groupBy("content").agg(F.min("path").alias("path"))
+    content = F.unhex(F.sha2(text, 256)).alias("content")
+    versions = write_table(texts.select("path", content), f"{run_dir}/versions")
+    unseen = texts.select(content, text.alias("text"))
     if ledger is not None:
         unseen = unseen.join(
             ledger.where(F.col("rule_version") == rule_version), "content", "left_anti"
@@ -92,9 +91,7 @@ def scan_new_versions(
             yield pd.DataFrame({"content": part["content"], "spans": spans})
 
     findings = (
-        texts.select("path", text.alias("text"))
-        .join(unseen, "path")
-        .select("content", "text")
+        unseen.dropDuplicates(["content"])
         .mapInPandas(scan, f"content binary, spans {SPANS}")
         .select("content", F.lit(rule_version).alias("rule_version"), "spans")
     )
