@@ -192,7 +192,8 @@ def nearest_vectors(
     A kd-tree fitted on ``SAMPLE_ROWS`` vectors cuts the projected space into
     cells, which hold all vectors in blocks of about ``BLOCK_ROWS``.  The best of
     the sample give each query a first score to beat, and the stopping test then
-    leaves out the cells that lie too far away.
+    leaves out the cells that lie too far away.  They stay candidates themselves, so
+    a query gets ``k`` rows wherever the search ends.
     """
     vectors = write_table(usable_vectors(embeddings), f"{run_dir}/vectors")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
@@ -213,17 +214,21 @@ def nearest_vectors(
     def cell_of(embedding: pd.Series) -> pd.Series:
         return pd.Series(tree.leaf_of(projection.of_vectors(np.stack(embedding))).astype("i4"))
 
-    @F.pandas_udf("floor double, cells array<int>")
+    @F.pandas_udf("floor double, cells array<int>, ids array<long>, scores array<double>")
     def cells_for(vec_id: pd.Series, embedding: pd.Series) -> pd.DataFrame:
         queries = np.stack(embedding)
         points, norms = projection.of_queries(queries), np.linalg.norm(queries, axis=1)
         rows = []
         for query_id, query, point, norm in zip(vec_id, queries, points, norms):
-            scores = (sample_vectors @ query)[sample_ids != query_id]
-            floor = np.partition(scores, -k)[-k] - 1e-9 if len(scores) >= k else -np.inf
+            others = np.flatnonzero(sample_ids != query_id)
+            scores = (sample_vectors @ query)[others]
+            top = others[best(scores, sample_ids[others], k)]
+            # Summed row by row like the scores of the search, so that both are equal.
+            top_scores = (sample_vectors[top] * query).sum(axis=1)
+            floor = top_scores.min() - 1e-9 if len(top) == k else -np.inf
             near = box_distances(point, outer_low, outer_high) <= projection.reach(floor, norm)
-            rows.append((floor, np.flatnonzero(near).astype("i4")))
-        return pd.DataFrame(rows, columns=["floor", "cells"])
+            rows.append((floor, np.flatnonzero(near).astype("i4"), sample_ids[top], top_scores))
+        return pd.DataFrame(rows, columns=["floor", "cells", "ids", "scores"])
 
     placed = write_table(
         vectors.withColumn("cell", cell_of("embedding")), f"{run_dir}/placed"
@@ -232,12 +237,14 @@ def nearest_vectors(
         placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")),
         f"{run_dir}/blocks",
     )
-    asked = write_table(
+    routed = write_table(
         vectors.join(query_ids.select("vec_id").distinct(), "vec_id")
         .withColumn("route", cells_for("vec_id", "embedding"))
-        .select("vec_id", "embedding", "route.floor", F.explode("route.cells").alias("cell")),
+        .select("vec_id", "embedding", "route.*"),
         f"{run_dir}/asked",
     )
+    asked = routed.select("vec_id", "embedding", "floor", F.explode("cells").alias("cell"))
+    sampled = routed.select(F.col("vec_id").alias("query_id"), F.inline(F.arrays_zip("ids", "scores")))
     parts = write_table(
         asked.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("parts")),
         f"{run_dir}/parts",
@@ -270,7 +277,10 @@ def nearest_vectors(
     found = index.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(search, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        found.withColumn("rank", F.row_number().over(order))
+        found.union(sampled)
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )

@@ -85,6 +85,14 @@ def test_nearest_finds_the_largest_inner_products(spark, run_dir, monkeypatch, c
     assert hits >= least * 10 * len(asked)
 
 
+def test_every_query_gets_all_its_rows_however_early_the_search_ends(spark, run_dir, monkeypatch):
+    monkeypatch.setattr(nearest, "LEAF_ROWS", 8)
+    table = spark.createDataFrame(_rows(2, 400, 50), SCHEMA)
+    found = nearest.nearest_vectors(table, table.where("vec_id % 5 = 0"), run_dir, 10, 0.01).toPandas()
+    assert not found.duplicated(["query_id", "vec_id"]).any()
+    assert set(found.groupby("query_id").size()) == {10}
+
+
 def test_few_and_no_vectors(spark, run_dir):
     table = spark.createDataFrame([(0, [1.0, 2.0], 0), (1, [2.0, 1.0], 0), (2, None, 0)], SCHEMA)
     found = nearest.nearest_vectors(table, table, f"{run_dir}/a").collect()
