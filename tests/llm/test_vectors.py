@@ -86,9 +86,9 @@ def test_nearest_finds_the_largest_inner_products(spark, run_dir, monkeypatch, c
 
 
 def test_every_query_gets_all_its_rows_however_early_the_search_ends(spark, run_dir, monkeypatch):
-    monkeypatch.setattr(nearest, "LEAF_ROWS", 8)
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 20)
     table = spark.createDataFrame(_rows(2, 400, 50), SCHEMA)
-    found = nearest.nearest_vectors(table, table.where("vec_id % 5 = 0"), run_dir, 10, 0.01).toPandas()
+    found = nearest.nearest_vectors(table, table.where("vec_id % 5 = 0"), run_dir, 10, 1e-9).toPandas()
     assert not found.duplicated(["query_id", "vec_id"]).any()
     assert set(found.groupby("query_id").size()) == {10}
 
