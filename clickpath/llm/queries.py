@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm import language, line_dedup, mixing, nearest, packing, pseudonyms
-from clickpath.llm import secret_scan, simhash, toxicity, vector_dedup
+from clickpath.llm import secret_scan, simhash, token_alignment, toxicity, vector_dedup
 from clickpath.llm.folds import held_out
 from clickpath.plans.storage import new_run_dir
 
@@ -112,3 +112,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_language_model(docs)
     found = language.with_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizers = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    docs = _read(spark, tables_dir, "documents")
+    found = token_alignment.aligned_documents(docs, tokenizers, new_run_dir(spark, "token_alignment"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
