@@ -11,10 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm import language, line_dedup, mixing, nearest, packing, pseudonyms
-from clickpath.llm import secret_scan, simhash, token_alignment, toxicity, vector_dedup
+from clickpath.llm import language, lexical_search, line_dedup, mixing, nearest, packing, phrase_index
+from clickpath.llm import pseudonyms, secret_scan, simhash, token_alignment, toxicity, vector_dedup
 from clickpath.llm.folds import held_out
-from clickpath.plans.storage import new_run_dir
+from clickpath.plans.storage import new_run_dir, write_table
 
 PSEUDONYM_KEY = b"clickpath"
 
@@ -122,3 +122,27 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = token_alignment.aligned_documents(docs, tokenizers, new_run_dir(spark, "token_alignment"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def best_documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    items = _read(spark, tables_dir, "benchmark")
+    docs = _read(spark, tables_dir, "documents")
+    return lexical_search.ranked_documents(docs, items, new_run_dir(spark, "lexical_search"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats phrases of benchmark items."""
+    run_dir = new_run_dir(spark, "phrase_index")
+    index = write_table(phrase_index.build_index(_read(spark, tables_dir, "documents")), f"{run_dir}/index")
+    matches = phrase_index.phrase_matches(index, _read(spark, tables_dir, "benchmark"), run_dir)
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return phrase_index.contamination(index, matches).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
