@@ -176,20 +176,23 @@ def combined_days(days: DataFrame, *keys: str) -> DataFrame:
     return days.groupBy(*keys).agg(*[how(c).alias(c) for c, how in DAY_TOTALS.items()])
 
 
-def joined_sessions(days: DataFrame, timeout_seconds: float) -> DataFrame:
-    """Session-days of the whole input, from those of parts sessionized one by one.
+def with_joined_numbers(parts: DataFrame, timeout_seconds: float) -> DataFrame:
+    """Sessions or session-days of parts that were sessionized one by one, numbered as one whole.
 
     More events only shorten gaps, so events that share a session within a part
-    share one in the whole.  Laid out by time, the parts' session-days are
-    therefore cut anew wherever the gap to all earlier ones exceeds the timeout.
+    share one in the whole.  Laid out by time, the parts' rows are therefore cut
+    anew wherever the gap to all earlier ones exceeds the timeout.
     """
     in_order = Window.partitionBy(USER).orderBy("start_us", "end_us")
     reached = F.max("end_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts = reached.isNull() | (whole_seconds(reached, F.col("start_us")) > timeout_seconds)
-    numbered = days.withColumn("starts", starts.cast("long")).withColumn(
-        "session_no", F.sum("starts").over(in_order)
-    )
-    return combined_days(numbered, *SESSION, "activity_date")
+    numbered = parts.withColumn("starts", starts.cast("long"))
+    return numbered.withColumn("session_no", F.sum("starts").over(in_order))
+
+
+def joined_sessions(days: DataFrame, timeout_seconds: float) -> DataFrame:
+    """Session-days of the whole input, from those of its parts."""
+    return combined_days(with_joined_numbers(days, timeout_seconds), *SESSION, "activity_date")
 
 
 def session_summary(days: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.operators import approx, attribution, engagement, funnel, ingest, journeys, navigation
-from clickpath.operators import orders, propensity, purchase, quality, retention
+from clickpath.functions import MICROS_PER_DAY
+from clickpath.operators import approx, attribution, cube, engagement, funnel, identities, ingest, journeys
+from clickpath.operators import navigation, ordered_funnel, orders, pause_mixture, propensity, purchase
+from clickpath.operators import quality, retention, rolling, survival, unusual
 from clickpath.operators import sessions as S
 from clickpath.operators import timeline, weekdays
 from clickpath.operators.events import marketing_events as _marketing_events
@@ -29,6 +31,7 @@ from clickpath.sources import (
     read_intraday_events,
     table_path,
 )
+from clickpath.streaming import closing
 from clickpath.streaming import jobs as streams
 
 # The fixed inactivity timeout, in seconds, of the fixed-timeout session reports.
@@ -152,6 +155,12 @@ def session_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.session_threshold_sweep(pauses, S.session_threshold(pauses))
 
 
+def session_timeout_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A timeout between the pauses within a visit and those between visits."""
+    gaps = timeline.timeout_gaps(pauses_table(spark, tables_dir))
+    return pause_mixture.session_timeout_mixture(pause_mixture.counted_gaps(gaps))
+
+
 # Marketing reports ---------------------------------------------------------------
 
 
@@ -254,6 +263,17 @@ def weekday_duration_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekdays.weekday_duration_test(write_table(sessions, new_run_dir(spark, "session_durations")))
 
 
+def session_cube(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Job: sessions by channel, weekday, device class and country, with all subtotals."""
+    groups = cube.session_groups(sessioned_table(spark, tables_dir))
+    return write_table(cube.session_cube(groups), output_dir or new_run_dir(spark, "session_cube"))
+
+
+def unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures of the daily report that are out of line with their weekday."""
+    return unusual.unusual_days(marketing_daily_report(spark, tables_dir))
+
+
 # Visitors, pages and orders --------------------------------------------------------
 
 
@@ -261,6 +281,36 @@ def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.visitor_retention(events_table(spark, tables_dir, channels=False))
 
 
+def rolling_visitors(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, since: str | None = None
+) -> DataFrame:
+    """Job: estimated visitors of 7 and 28 days up to every date.
+
+    ``store_dir`` keeps one summary per UTC date.  Given it again, a run reads the
+    events from the last stored date on, since that one may have been incomplete.
+    ``since``, a date like 2024-03-01, makes the summaries from then on anew, for
+    rows that arrived late.
+    """
+    path = f"{store_dir or new_run_dir(spark, 'rolling_visitors')}/summaries"
+    events, run = events_table(spark, tables_dir, channels=False), 1
+    if is_written(spark, path):
+        last = spark.read.parquet(path).agg(
+            F.max("run").alias("run"), F.unix_date(F.least(F.max("event_date"), F.lit(since).cast("date"))).alias("day")
+        ).first()
+        run = last.run + 1
+        events = events.where(F.col("ts") >= last.day * MICROS_PER_DAY)
+    rolling.daily_summaries(events).withColumn("run", F.lit(run)).write.mode("append").parquet(path)
+    return rolling.rolling_visitors(rolling.latest_summaries(spark.read.parquet(path)))
+
+
+def buyer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitor ids that belong to one buyer, because they share orders."""
+    out = new_run_dir(spark, "buyer_identities")
+    pairs = identities.ordering_visitors(orders.purchase_rows(raw_table(spark, tables_dir)))
+    pairs = write_table(pairs, f"{out}/pairs")
+    return identities.buyer_identities(pairs, identities.buyer_of_each_visitor(pairs, out))
+
+
 def page_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "page_flow")
     views = write_table(navigation.page_views(sessioned_table(spark, tables_dir)), f"{out}/views")
@@ -335,6 +385,16 @@ def funnel_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.funnel_summary(_funnel(spark, tables_dir, ("country",)), by=("country",))
 
 
+def ordered_checkout_funnel(
+    spark: SparkSession, tables_dir: str, limit_seconds: int = ordered_funnel.LIMIT_SECONDS
+) -> DataFrame:
+    """Visitors who take the checkout steps in order and within the time limit."""
+    steps = funnel.funnel_step_names(read_funnel_steps(spark, table_path(tables_dir, "funnel_steps")))
+    events = events_table(spark, tables_dir, channels=False)
+    attempts = ordered_funnel.checkout_attempts(events, steps, limit_seconds)
+    return ordered_funnel.ordered_checkout_funnel(attempts)
+
+
 # Time to purchase ----------------------------------------------------------------
 
 
@@ -405,6 +465,13 @@ def user_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchase.user_day_summary(events_table(spark, tables_dir, channels=False))
 
 
+def purchase_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of visitors who have not bought yet over time, per first channel."""
+    out = new_run_dir(spark, "purchase_survival")
+    waits = write_table(survival.visitor_waits(events_table(spark, tables_dir)), f"{out}/visitors")
+    return survival.purchase_survival(write_table(survival.visitors_per_wait(waits), f"{out}/waits"))
+
+
 # Approximate dashboards ----------------------------------------------------------
 
 
@@ -529,6 +596,17 @@ def streaming_sessions(
     return write_table(sessions, new_run_dir(spark, "session_table"))
 
 
+def streaming_closed_sessions(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Job: take in new daily exports and hand out every session once, when it is final."""
+    raw, channel_map = raw_table(spark, tables_dir), channel_map_table(spark, tables_dir)
+    out = state_dir or new_run_dir(spark, "streaming_closed_sessions")
+    return closing.closed_sessions(
+        raw, channel_map, out, FIXED_TIMEOUT_SECONDS, bucket_seconds=bucket_seconds(spark)
+    )
+
+
 def daily_metrics_incremental(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None
 ) -> DataFrame:
