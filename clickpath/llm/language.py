@@ -8,7 +8,6 @@ backpropagation through time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +15,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.llm.columns import unused_name
 from clickpath.llm.folds import held_out
 
 UNITS = 8
 WINDOW_BYTES = 128
-WINDOWS_AT_ONCE = 2_048
+WINDOWS_AT_ONCE = 1_024
 DOCUMENTS_PER_LANGUAGE = 500
 TRAINING_BYTES = 64
 UNDETERMINED = "und"
@@ -173,10 +173,12 @@ def fit_language_model(docs: DataFrame) -> LanguageModel | None:
     give four windows each, spread over the whole text.  Returns None if there
     is nothing to learn from.
     """
-    learn = docs.where(~held_out() & F.col("lang").isNotNull() & (F.length("text") > 0))
+    learn = docs.select("doc_id", "text", "lang").where(
+        ~held_out() & F.col("lang").isNotNull() & (F.length("text") > 0)
+    )
     rows = learn.groupBy("lang").count()
     draw = F.pmod(F.xxhash64(F.lit("lang"), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    chosen = learn.join(F.broadcast(rows), "lang").where(draw * F.col("count") < DOCUMENTS_PER_LANGUAGE)
+    chosen = learn.join(rows, "lang").where(draw * F.col("count") < DOCUMENTS_PER_LANGUAGE)
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -211,13 +213,13 @@ def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     Both come from the whole text alone.  A text that is null or has no letter
     gets ``und`` and score 0, and so does every text when there is no model.
+    Repeated rows are predicted alike; other columns stay as they are.
     """
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        letter = re.compile(r"[^\W\d_]")
         out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
-        known = [i for i, t in enumerate(texts) if model and t and letter.search(t)]
+        known = [i for i, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
         for at in range(0, len(known), 256):
             rows = known[at : at + 256]
             chances = model.probabilities([texts.iloc[i] for i in rows])
@@ -226,4 +228,5 @@ def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         return out
 
     columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*columns, predict("text").alias("prediction")).select(*columns, "prediction.*")
+    prediction = unused_name(columns, "prediction")
+    return docs.select(*columns, predict("text").alias(prediction)).select(*columns, f"{prediction}.*")

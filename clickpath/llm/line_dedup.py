@@ -11,9 +11,12 @@ templates count only once many documents share them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.llm.columns import unused_name
 from clickpath.plans.storage import write_table
 
 LEADING_TOKENS = 3
@@ -68,27 +71,20 @@ def line_templates(line: Column, leading: int = LEADING_TOKENS) -> Column:
     return F.transform(F.array(F.split(spaced, r"\s+")), of)[0]
 
 
-def without_repeated_lines(docs: DataFrame, run_dir: str) -> DataFrame:
-    """``docs`` without the lines whose template an earlier document has too.
+def repeated_lines(lines: DataFrame, run_dir: str) -> DataFrame:
+    """The lines that match a line of another document which stays.
 
-    Adds ``lines_dropped`` and replaces ``text``; every document and every
-    other column stays.  A template that recurs is kept in the document with the
-    smallest ``doc_id``, so no content is lost to its own copies, and repeats
-    inside one document stay.  Lines of fewer than ``MIN_TOKENS`` tokens recur by
-    chance; they are dropped only if ``DOCUMENTS_FOR_SHORT`` documents have them.
-    A null text stays null with no line dropped; a document may end up with an
-    empty text.
-
-    Only hashes are grouped and joined: the lines of a text that everybody
-    copies meet in a minimum per template, made before the shuffle.  The tables
-    joined grow with the corpus, so none of them is broadcast at any size.
+    ``lines`` has ``doc_id, line_no, template, short``, a row per template of a line.
+    Of the lines that share a template, those of the first document are its
+    keepers.  A line stays if it is a keeper for all its templates, and goes if it
+    shares one with a line that stays.  That leaves lines whose keepers went
+    themselves; they are gone through again by the same rule, until none is left.
+    So whatever goes has a like that stays.
+
+    Templates meet in a minimum that is made before the shuffle.  Returns
+    ``doc_id, line_no``.
     """
-    lines = write_table(
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc_id", "line_no", F.inline(line_templates(F.col("line")))),
-        f"{run_dir}/lines",
-    )
-    recurring = write_table(
+    recurring = (
         lines.groupBy("template")
         .agg(
             F.min("doc_id").alias("keeper"),
@@ -97,26 +93,71 @@ def without_repeated_lines(docs: DataFrame, run_dir: str) -> DataFrame:
             F.countDistinct(F.when(F.col("short"), F.col("doc_id"))).alias("documents"),
         )
         .where((F.col("keeper") < F.col("last")) & (~F.col("short") | (F.col("documents") >= DOCUMENTS_FOR_SHORT)))
-        .select("template", "keeper"),
-        f"{run_dir}/recurring",
+        .select("template", "keeper")
+    )
+    recurring = write_table(recurring, f"{run_dir}/recurring")
+    rest, gone, step = lines.select("doc_id", "line_no", "template"), [], 0
+    while True:
+        step += 1
+        found = write_table(
+            rest.join(recurring.hint("merge"), "template")
+            .groupBy("doc_id", "line_no")
+            .agg(
+                F.min(F.col("keeper") == F.col("doc_id")).alias("stays"),
+                F.collect_list("template").alias("templates"),
+            ),
+            f"{run_dir}/lines-{step}",
+        )
+        staying = found.where("stays").select(F.explode("templates").alias("template")).distinct()
+        judged = write_table(
+            found.where("NOT stays")
+            .select("doc_id", "line_no", F.explode("templates").alias("template"))
+            .join(staying.withColumn("kept", F.lit(True)).hint("merge"), "template", "left")
+            .groupBy("doc_id", "line_no")
+            .agg(F.max("kept").alias("goes"), F.collect_list("template").alias("templates")),
+            f"{run_dir}/judged-{step}",
+        )
+        gone.append(judged.where("goes").select("doc_id", "line_no"))
+        rest = judged.where("goes IS NULL").select("doc_id", "line_no", F.explode("templates").alias("template"))
+        if not rest.limit(1).count():
+            return reduce(DataFrame.unionAll, gone)
+        recurring = rest.groupBy("template").agg(F.min("doc_id").alias("keeper"))
+
+
+def without_repeated_lines(docs: DataFrame, run_dir: str) -> DataFrame:
+    """``docs`` without the lines that another document has too, by a shared template.
+
+    Adds ``lines_dropped`` and replaces ``text``; every document and every
+    other column stays.  A line goes only if a line that stays matches it, mostly
+    one of an earlier document; repeats inside one document stay.  Lines of fewer
+    than ``MIN_TOKENS`` tokens recur by chance; they are dropped only if
+    ``DOCUMENTS_FOR_SHORT`` documents have them.  A null text stays null with no
+    line dropped; a document may end up with an empty text.  Rows that share a
+    ``doc_id`` are one document, from which the same lines go.
+
+    Only hashes are grouped and joined.  The tables joined grow with the corpus, so
+    none of them is broadcast at any size.
+    """
+    lines = write_table(
+        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select("doc_id", "line_no", F.inline(line_templates(F.col("line")))),
+        f"{run_dir}/lines",
     )
+    columns = [c for c in docs.columns if c != "lines_dropped"]
+    numbers = unused_name(columns, "numbers")
     dropped = write_table(
-        lines.join(recurring.hint("merge"), "template")
-        .where("doc_id > keeper")
-        .groupBy("doc_id")
-        .agg(F.collect_set("line_no").alias("dropped_lines")),
+        repeated_lines(lines, run_dir).groupBy("doc_id").agg(F.collect_set("line_no").alias(numbers)),
         f"{run_dir}/dropped",
     )
 
     def kept(texts: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(texts) - 1), F.col("dropped_lines"))
-        return F.array_join(F.transform(numbers, lambda n: texts[n]), "\n")
+        left = F.array_except(F.sequence(F.lit(0), F.size(texts) - 1), F.col(numbers))
+        return F.array_join(F.transform(left, lambda n: texts[n]), "\n")
 
-    text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(
+    text = F.when(F.col(numbers).isNull(), F.col("text")).otherwise(
         F.transform(F.array(F.split("text", "\n")), kept)[0]
     )
-    columns = [c for c in docs.columns if c != "lines_dropped"]
     return docs.select(*columns).join(dropped.hint("merge"), "doc_id", "left").select(
         *[text.alias(c) if c == "text" else c for c in columns],
-        F.coalesce(F.size("dropped_lines"), F.lit(0)).alias("lines_dropped"),
+        F.coalesce(F.size(numbers), F.lit(0)).alias("lines_dropped"),
     )

@@ -86,5 +86,6 @@ def repetitions(docs: DataFrame, run_dir: str, max_repeats: float = MAX_REPEATS)
 
 def mixed_documents(docs: DataFrame, run_dir: str, max_repeats: float = MAX_REPEATS) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as ``repetitions`` says, columns kept."""
-    times = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("time")
-    return repetitions(docs, run_dir, max_repeats).select(*docs.columns, times).drop("time")
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
+    times = F.array_repeat("row", F.col("copies").cast("int"))
+    return repetitions(rows, run_dir, max_repeats).select(F.inline(times)).select(*docs.columns)

@@ -23,7 +23,8 @@ from clickpath.plans.storage import write_table
 
 CAPACITY = 2048
 SPREAD = 64
-MOST_CACHED_WORDS = 1_000_000
+# About 180 bytes each, kept in every Python worker.
+MOST_CACHED_WORDS = 500_000
 BYTES_AT_ONCE = 1_000_000
 
 

@@ -4,7 +4,7 @@ Card numbers, phone numbers, social security numbers, IP addresses, mail
 addresses and dates are recognised by pattern, validated, and then permuted
 within their own format by a keyed Feistel network.  Equal values get equal
 pseudonyms in all documents, different values different ones, and whoever has
-the key can undo it.
+the key can tell the value behind a pseudonym.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.llm.columns import unused_name
+
 ROUNDS = 10
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
@@ -41,7 +43,6 @@ KINDS = {
 }
 # Card numbers in any other grouping.
 GROUPED_CARD = re.compile(rf"{BEFORE}\d(?:[ -]?\d){{12,18}}{AFTER}")
-LONGEST = 40  # characters, at least as many as any value but a mail address has
 SHORT_GROUP = re.compile(r"(?<!\d)\d{1,2}(?!\d)")
 
 
@@ -192,27 +193,12 @@ def values_in(run: str) -> list[tuple[int, int, str]]:
 def pseudonymize_run(run: str, key: bytes, undo: bool = False) -> tuple[str, int]:
     """``run`` with its values replaced, and how many they were.
 
-    With the numbers beside it, a pseudonym can happen to form another value.
-    Then it is permuted again, until all values are found where they were.
-    Values are replaced from the right and restored from the left, so that each
-    has the same neighbours both times and the replacement can be undone.
+    A value's pseudonym depends on nothing but the value, so that equal values stay
+    linked whatever stands beside them.
     """
     found = values_in(run)
-
-    def still_found(i: int) -> bool:
-        reach = found[i][0] - LONGEST
-        while i >= 0 and found[i][0] > reach:
-            if next_value(run, found[i - 1][1] if i else 0) != found[i]:
-                return False
-            i -= 1
-        return True
-
-    for i in range(len(found)) if undo else reversed(range(len(found))):
-        start, end, kind = found[i]
-        while True:
-            run = run[:start] + pseudonym(kind, run[start:end], key, undo) + run[end:]
-            if still_found(i):
-                break
+    for start, end, kind in reversed(found):
+        run = run[:start] + pseudonym(kind, run[start:end], key, undo) + run[end:]
     return run, len(found)
 
 
@@ -253,7 +239,8 @@ def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
         return pd.DataFrame(done, columns=["text", "count"])
 
     columns = [c for c in docs.columns if c != "values_replaced"]
-    return docs.select(*columns, replaced("text").alias("pseudonymized")).select(
-        *[F.col("pseudonymized.text").alias(c) if c == "text" else F.col(c) for c in columns],
-        F.col("pseudonymized.count").alias("values_replaced"),
+    done = unused_name(columns, "pseudonymized")
+    return docs.select(*columns, replaced("text").alias(done)).select(
+        *[F.col(f"{done}.text").alias(c) if c == "text" else F.col(c) for c in columns],
+        F.col(f"{done}.count").alias("values_replaced"),
     )

@@ -6,7 +6,9 @@ Each function takes the session and the folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
+import hashlib
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from clickpath.llm import pseudonyms, secret_scan, simhash, token_alignment, tox
 from clickpath.llm.folds import held_out
 from clickpath.plans.storage import new_run_dir, write_table
 
-PSEUDONYM_KEY = b"clickpath"
+# A secret text.  Runs with the same one give equal values equal pseudonyms.
+PSEUDONYM_KEY_CONF = "spark.clickpath.pseudonymKey"
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,9 +60,14 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_pseudonymized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with personal data replaced by linked pseudonyms."""
+    """Every document with personal data replaced by linked pseudonyms.
+
+    Without a key in the session's settings, a run draws one of its own: its
+    pseudonyms are linked with each other, but not with those of other runs.
+    """
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonyms.with_pseudonyms(docs, PSEUDONYM_KEY)
+    secret = spark.conf.get(PSEUDONYM_KEY_CONF, None) or secrets.token_hex()
+    return pseudonyms.with_pseudonyms(docs, hashlib.sha256(secret.encode()).digest())
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

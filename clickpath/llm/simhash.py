@@ -4,10 +4,11 @@ A fingerprint has 64 bits; two documents are linked when their fingerprints
 differ in at most ``max_bits`` of them.  The links are found without comparing
 all pairs, in an index whose upper nodes are shared masked bit patterns:
 
-* The 64 bits are cut into ``max_bits + 4`` fields.  Fingerprints at most
-  ``max_bits`` apart agree on all but ``max_bits`` fields, so they share one of
-  the patterns that mask that many fields out.  These patterns are the top of
-  the index and spread it over the cluster.
+* The 64 bits are cut into ``max_bits + 1`` fields.  Fingerprints at most
+  ``max_bits`` apart agree on one whole field at least, so they meet in one of the
+  groups that share the first bits of a field.  These patterns are the top of the
+  index and spread it over the cluster.  They have as many bits as leave some
+  thousands of fingerprints in a group; larger groups are split by further bits.
 * Below a pattern, fingerprints are sorted by Gray rank, which puts those with
   few differing bits side by side.  Runs of neighbours become nodes that keep
   the bits all their members share; a search adds up the differences against
@@ -17,7 +18,7 @@ all pairs, in an index whose upper nodes are shared masked bit patterns:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ from clickpath.llm.components import connected_components
 from clickpath.plans.storage import write_table
 
 FAN_OUT = 16
+USUAL_IN_GROUP = 2_000
+MOST_IN_GROUP = 20_000
 SHINGLES_AT_ONCE = 100_000
 
 
@@ -106,29 +109,51 @@ def close_pairs(bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray
     return np.minimum(i, j), np.maximum(i, j)
 
 
-def field_masks(max_bits: int) -> list[int]:
-    """The masks that leave ``max_bits`` of ``max_bits + 4`` bit fields out, as signed longs."""
-    cuts = np.linspace(0, 64, max_bits + 5).astype(int)
-    fields = [(1 << int(b)) - (1 << int(a)) for a, b in zip(cuts, cuts[1:])]
-    masks = [sum(kept) for kept in combinations(fields, len(fields) - max_bits)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+def group_masks(max_bits: int, bits: int) -> list[list[int]]:
+    """The bits that a group shares, on three levels, as signed longs.
+
+    First the leading ``bits`` bits of each of ``max_bits + 1`` fields, then the whole
+    fields, then each of these with one part of the bits outside it.  Near
+    fingerprints share a mask on every level.
+    """
+
+    def parts(free: list[int]) -> list[list[int]]:
+        return [part.tolist() for part in np.array_split(np.array(free, int), max_bits + 1)]
+
+    fields = parts(list(range(63, -1, -1)))
+    further = [field + part for field in fields for part in parts([b for b in range(64) if b not in field])]
+    signed = lambda own: (m := sum(1 << b for b in own)) - (m >> 63 << 64)
+    return [[signed(own) for own in level] for level in ([f[:bits] for f in fields], fields, further)]
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Edges ``a, b`` between the ``node`` values of near fingerprints.
 
-    ``distinct`` has one row per fingerprint (``node, fingerprint``).  The rows
-    below one pattern differ only in the bits it masks out, which bounds their
-    number however many documents there are.
+    ``distinct`` has one row per fingerprint (``node, fingerprint``), best as a stored
+    table.  Fingerprints are grouped by the masks of the first level; groups with
+    more than ``MOST_IN_GROUP`` go on to the next.
     """
-    masks = F.array(*[F.lit(m).cast("long") for m in field_masks(max_bits)])
-    groups = (
-        distinct.select("node", "fingerprint", F.posexplode(masks).alias("field", "mask"))
-        .groupBy("field", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("pattern"))
-        .agg(F.collect_list("fingerprint").alias("bits"), F.collect_list("node").alias("nodes"))
-        .where(F.size("nodes") > 1)
-        .select("bits", "nodes")
-    )
+    bits = (distinct.count() // USUAL_IN_GROUP).bit_length()
+    levels = group_masks(max_bits, bits)
+    rows = distinct.select("node", "fingerprint", F.lit(0).alias("field"))
+    found, before, keys = [], 1, ["field", "pattern"]
+    for masks in levels:
+        each = len(masks) // before
+        own = F.sequence(F.col("field") * each, F.col("field") * each + (each - 1))
+        mask = F.get(F.array(*[F.lit(m).cast("long") for m in masks]), F.col("field"))
+        rows = rows.withColumn("field", F.explode(own)).withColumn("pattern", F.col("fingerprint").bitwiseAND(mask))
+        large = rows.groupBy(*keys).count().where(F.col("count") > MOST_IN_GROUP).select(*keys)
+        last = masks is levels[-1] or not large.limit(1).count()
+        small = rows if last else rows.join(large, keys, "left_anti")
+        found.append(_links_in_groups(small.groupBy(*keys), max_bits))
+        if last:
+            break
+        rows, before = rows.join(large, keys, "left_semi").drop("pattern"), len(masks)
+    return reduce(DataFrame.unionAll, found)
+
+
+def _links_in_groups(groups, max_bits: int) -> DataFrame:
+    """The near fingerprints of every group, found in its Gray-ordered tree."""
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -138,7 +163,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
                     nodes = np.asarray(nodes, np.int64)
                     yield pd.DataFrame({"a": nodes[i], "b": nodes[j]})
 
-    return groups.mapInPandas(search, "a long, b long")
+    lists = groups.agg(F.collect_list("fingerprint").alias("bits"), F.collect_list("node").alias("nodes"))
+    return lists.where(F.size("nodes") > 1).select("bits", "nodes").mapInPandas(search, "a long, b long")
 
 
 def near_duplicate_groups(
