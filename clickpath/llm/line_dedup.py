@@ -108,11 +108,16 @@ def repeated_lines(lines: DataFrame, run_dir: str) -> DataFrame:
             ),
             f"{run_dir}/lines-{step}",
         )
-        staying = found.where("stays").select(F.explode("templates").alias("template")).distinct()
+        # Stored, so that joins read plain tables, whose hot templates Spark can split.
+        staying = write_table(
+            found.where("stays").select(F.explode("templates").alias("template")).distinct()
+            .withColumn("kept", F.lit(True)),
+            f"{run_dir}/staying-{step}",
+        )
         judged = write_table(
             found.where("NOT stays")
             .select("doc_id", "line_no", F.explode("templates").alias("template"))
-            .join(staying.withColumn("kept", F.lit(True)).hint("merge"), "template", "left")
+            .join(staying.hint("merge"), "template", "left")
             .groupBy("doc_id", "line_no")
             .agg(F.max("kept").alias("goes"), F.collect_list("template").alias("templates")),
             f"{run_dir}/judged-{step}",
@@ -121,7 +126,9 @@ def repeated_lines(lines: DataFrame, run_dir: str) -> DataFrame:
         rest = judged.where("goes IS NULL").select("doc_id", "line_no", F.explode("templates").alias("template"))
         if not rest.limit(1).count():
             return reduce(DataFrame.unionAll, gone)
-        recurring = rest.groupBy("template").agg(F.min("doc_id").alias("keeper"))
+        recurring = write_table(
+            rest.groupBy("template").agg(F.min("doc_id").alias("keeper")), f"{run_dir}/recurring-{step}"
+        )
 
 
 def without_repeated_lines(docs: DataFrame, run_dir: str) -> DataFrame:
