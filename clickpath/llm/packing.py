@@ -24,7 +24,7 @@ from clickpath.plans.storage import write_table
 CAPACITY = 2048
 SPREAD = 64
 # About 180 bytes each, kept in every Python worker.
-MOST_CACHED_WORDS = 500_000
+MOST_CACHED_WORDS = 300_000
 BYTES_AT_ONCE = 1_000_000
 
 
@@ -127,14 +127,19 @@ def tokenized_pieces(
 
     def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = word_tokenizer(tokenizer_path)
+        columns = ["doc_id", "piece", "start", "length", "ids"]
         for part in parts:
-            rows = []
+            rows, size = [], 0
             for doc_id, ids in zip(part["doc_id"], words.encode(part["text"])):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(own) // 4, own))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                size += len(ids)
+                if size >= 4 * BYTES_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     return docs.select("doc_id", "text").mapInPandas(
         batches, "doc_id long, piece int, start long, length long, ids binary"
