@@ -15,10 +15,17 @@ from clickpath.llm import language, line_dedup, mixing, packing, simhash
 from clickpath.plans.storage import new_run_dir, write_table
 
 LEAST_LANGUAGE_SCORE = 0.5
+TEXTS_AT_ONCE = 1_000
+
+
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """Let Python workers take texts in small batches, since each batch is held several times."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose text is clearly in one of the corpus's languages."""
+    hand_over_few_texts(spark)
     found = language.with_language(docs, language.fit_language_model(docs))
     clear = (found["lang_pred"] != language.UNDETERMINED) & (found["score"] >= LEAST_LANGUAGE_SCORE)
     return found.where(clear).select(*docs.columns)
@@ -32,6 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
+    hand_over_few_texts(spark)
     groups = simhash.near_duplicate_groups(docs, new_run_dir(spark, "simhash"))
     kept = groups.where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
@@ -44,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every piece, with its place in the training sequences."""
+    hand_over_few_texts(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.packed(packing.tokenized_pieces(docs, tokenizer), new_run_dir(spark, "packing"))
 
