@@ -22,7 +22,7 @@ from clickpath.operators import sessions as S
 from clickpath.operators import timeline, weekdays
 from clickpath.operators.events import marketing_events as _marketing_events
 from clickpath.operators.events import prepare_events
-from clickpath.plans.storage import is_written, new_run_dir, write_table
+from clickpath.plans.storage import has_parts, is_written, new_run_dir, write_table
 from clickpath.sources import (
     event_scan,
     read_raw_events,
@@ -213,7 +213,10 @@ def bounce_rate_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return attribution.session_touches(sessioned_table(spark, tables_dir))
+    touches = sessioned_table(spark, tables_dir).where(F.col("channel").isNotNull()).select(
+        *attribution.PART, "ts", "event_name", "channel"
+    )
+    return attribution.session_touches(write_table(touches, new_run_dir(spark, "session_touches")))
 
 
 def last_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -526,12 +529,15 @@ def intraday_merge(spark: SparkSession, tables_dir: str, store_dir: str | None =
     daily export.  Later runs take the feed from the last recorded time on,
     that batch included, and append only rows that are not there yet: a run that
     is repeated, or was stopped before it recorded its time, adds nothing twice.
+    A first fill that was stopped is done again.
     """
     store = store_dir or new_run_dir(spark, "intraday_merge")
     events_path, merges_path = f"{store}/events", f"{store}/merges"
     feed = intraday_table(spark, tables_dir)
     if not is_written(spark, events_path):
-        write_table(raw_table(spark, tables_dir), events_path)
+        if has_parts(spark, events_path):
+            raise RuntimeError(f"{events_path} was left half filled: start with a new folder")
+        raw_table(spark, tables_dir).write.mode("append").parquet(events_path)
     if is_written(spark, merges_path):
         last = spark.read.parquet(merges_path).agg(F.max("last_exported_at")).first()[0]
         if last is not None:

@@ -56,8 +56,19 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def _file_system(spark: SparkSession, path: str, *parts: str):
+    """The file system of ``path``, whatever it is, and the path with ``parts`` added."""
+    found = spark._jvm.org.apache.hadoop.fs.Path("/".join([path, *parts]))
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
 
 def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written completely at ``path``, on whatever file system."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+    """Whether a table has been written completely at ``path``."""
+    files, done = _file_system(spark, path, "_SUCCESS")
+    return files.exists(done)
+
+
+def has_parts(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds any part of a table, complete or not."""
+    files, parts = _file_system(spark, path, "part-*")
+    return bool(files.globStatus(parts))

@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 
+import pytest
+
 from clickpath.operators import attribution
 from clickpath.operators import sessions as S
 from clickpath.operators.events import prepare_events
 from clickpath.plans import reports
 from clickpath.plans.storage import write_table
+from clickpath.sources import read_raw_events
 
 from _events import event, micros, raw_frame
 
@@ -61,3 +64,17 @@ def test_intraday_merge_continues_from_its_store(spark):
     assert merge() == expected([old, old, new])
     deliver([new, late], "2024-03-05 02:00:00")
     assert merge() == expected([old, old, new, late])
+
+
+def test_a_first_fill_that_was_stopped_is_done_again(spark, tmp_path):
+    raw_frame(spark, [event("a", micros(0, 0))]).write.parquet(f"{tmp_path}/raw_events.parquet")
+    feed = read_raw_events(spark, f"{tmp_path}/raw_events.parquet").selectExpr("*", "timestamp'2024-03-04' AS exported_at")
+    feed.write.parquet(f"{tmp_path}/intraday_events.parquet")
+    # What a job leaves that ends before its files are in place.
+    (tmp_path / "store/events/_temporary/0").mkdir(parents=True)
+    assert reports.intraday_merge(spark, str(tmp_path), f"{tmp_path}/store").count() == 1
+    # Files without a mark of success might be any share of the table.
+    (tmp_path / "half/events").mkdir(parents=True)
+    (tmp_path / "half/events/part-0.parquet").touch()
+    with pytest.raises(RuntimeError, match="half filled"):
+        reports.intraday_merge(spark, str(tmp_path), f"{tmp_path}/half")
