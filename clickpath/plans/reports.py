@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions import MICROS_PER_DAY
-from clickpath.operators import approx, attribution, cube, engagement, funnel, identities, ingest, journeys
-from clickpath.operators import navigation, ordered_funnel, orders, pause_mixture, propensity, purchase
-from clickpath.operators import quality, retention, rolling, survival, unusual
+from clickpath.operators import approx, attribution, cube, engagement, funnel, identities, ingest, intervals
+from clickpath.operators import journeys, machines, navigation, ordered_funnel, orders, pause_mixture, propensity
+from clickpath.operators import purchase, quality, repair, retention, rolling, sequences, survival, unusual
 from clickpath.operators import sessions as S
 from clickpath.operators import timeline, weekdays
 from clickpath.operators.events import marketing_events as _marketing_events
@@ -196,6 +196,14 @@ def campaign_weekday_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.campaign_weekday_report(sessions_table(spark, tables_dir))
 
 
+def campaign_weekday_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekday report with the bounds between which each mean duration lies."""
+    durations = intervals.sessions_per_duration(sessions_table(spark, tables_dir))
+    return intervals.mean_duration_intervals(
+        write_table(durations, new_run_dir(spark, "campaign_weekday_intervals"))
+    )
+
+
 def device_weekday_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.device_weekday_report(sessions_table(spark, tables_dir))
 
@@ -320,6 +328,13 @@ def page_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return navigation.page_flow(write_table(navigation.page_transitions(views), f"{out}/transitions"))
 
 
+def frequent_page_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of pages that at least 1% of the sessions follow."""
+    out = new_run_dir(spark, "frequent_page_sequences")
+    views = write_table(navigation.page_views(sessioned_table(spark, tables_dir)), f"{out}/views")
+    return sequences.frequent_page_sequences(views, out)
+
+
 def order_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Job: write one row per sound order, and the other purchase rows with a reason
     to ``quarantine``; return the orders."""
@@ -354,6 +369,37 @@ def duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_events(raw_table(spark, tables_dir))
 
 
+def campaign_repair(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Job: write the channel map with misspelt campaigns added to ``channel_map``; return
+    these campaigns with their events and the sessions that the channel reports gain."""
+    out = output_dir or new_run_dir(spark, "campaign_repair")
+    channel_map = channel_map_table(spark, tables_dir)
+    repaired = repair.repaired_campaigns(raw_table(spark, tables_dir), channel_map)
+    repaired = write_table(repaired, f"{out}/campaigns")
+    write_table(repair.repaired_channel_map(channel_map, repaired), f"{out}/channel_map")
+    gained = repair.with_sessions_gained(repaired, sessioned_table(spark, tables_dir))
+    return write_table(gained, f"{out}/report")
+
+
+def automated_visitors(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Job: write the visitor ids that are machines to ``visitors``; return the daily
+    marketing report without them, beside the one with everyone.
+
+    The session timeout is derived anew from people's pauses alone.
+    """
+    out = output_dir or new_run_dir(spark, "automated_visitors")
+    events = events_table(spark, tables_dir)
+    found = write_table(machines.automated_visitors(machines.visitor_hours(events)), f"{out}/visitors")
+    people = S.sessionize(
+        events.join(found.select(timeline.USER), timeline.USER, "left_anti"),
+        bucket_seconds=bucket_seconds(spark),
+        run_dir=out,
+    )
+    report = engagement.daily_metrics(write_table(S.session_days(people), f"{out}/session_days"))
+    compared = machines.compared_reports(report, marketing_daily_report(spark, tables_dir))
+    return write_table(compared, f"{out}/report").orderBy("event_date")
+
+
 # Checkout funnel -----------------------------------------------------------------
 
 

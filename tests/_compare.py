@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _value(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_value(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_datetime64().astype("datetime64[us]").astype("int64")
     if isinstance(v, dt.datetime):
