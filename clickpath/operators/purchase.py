@@ -49,13 +49,19 @@ def first_purchase_details(events: DataFrame, conversion: str = "purchase") -> D
     """A visitor-day's first purchase with details from every event at that instant.
 
     Buyer-days are joined to the events on (visitor, time), which spreads even a
-    heavy visitor over many tasks.  Columns: ``event_date``, visitor,
-    ``visit_us``, ``purchase_us``, the event's name, value and dimensions.
+    heavy visitor over many tasks.  Events are first cut down to the instants at which
+    their visitor buys anything.  Those come straight from a filtered scan, so Spark can
+    broadcast them or, if they are many, drop most events before the shuffle with a
+    Bloom filter.  Columns: ``event_date``, visitor, ``visit_us``, ``purchase_us``, the
+    event's name, value and dimensions.
     """
     vp = visit_and_purchase(events, conversion).select(
         F.col(USER).alias("_u"), F.col("purchase_us"), "event_date", "visit_us"
     )
-    detail = events.select(USER, "ts", "event_name", "event_value_in_usd", *DIMENSIONS)
+    instants = events.where(F.col("event_name") == conversion).select(USER, "ts")
+    detail = events.select(USER, "ts", "event_name", "event_value_in_usd", *DIMENSIONS).join(
+        instants, [USER, "ts"], "left_semi"
+    )
     cond = (F.col(USER) == F.col("_u")) & (F.col("ts") == F.col("purchase_us"))
     return detail.join(vp, cond, "inner").select(
         "event_date", USER, "visit_us", "purchase_us", "event_name", "event_value_in_usd", *DIMENSIONS

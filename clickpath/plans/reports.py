@@ -22,7 +22,7 @@ from clickpath.operators import sessions as S
 from clickpath.operators import timeline, weekdays
 from clickpath.operators.events import marketing_events as _marketing_events
 from clickpath.operators.events import prepare_events
-from clickpath.plans.storage import has_parts, is_written, new_run_dir, write_table
+from clickpath.plans.storage import has_parts, is_written, new_run_dir, write_table, write_version
 from clickpath.sources import (
     event_scan,
     read_raw_events,
@@ -642,10 +642,13 @@ def _streamed_days(spark: SparkSession, tables_dir: str, state_dir: str) -> Data
 def streaming_sessions(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Job: the session table under the fixed timeout, late rows included."""
+    """Job: the session table under the fixed timeout, late rows included.
+
+    Its latest version stays in ``session_table`` below ``state_dir``.
+    """
     out = state_dir or new_run_dir(spark, "streaming_sessions")
     sessions = S.session_table(S.session_summary(_streamed_days(spark, tables_dir, out)))
-    return write_table(sessions, new_run_dir(spark, "session_table"))
+    return write_version(sessions, f"{out}/session_table")
 
 
 def streaming_closed_sessions(
@@ -662,10 +665,13 @@ def streaming_closed_sessions(
 def daily_metrics_incremental(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Job: the daily marketing report under the fixed timeout, kept current batch by batch."""
+    """Job: the daily marketing report under the fixed timeout, kept current batch by batch.
+
+    Its latest version stays in ``daily_report`` below ``state_dir``.
+    """
     out = state_dir or new_run_dir(spark, "daily_metrics_incremental")
     days = write_table(_streamed_days(spark, tables_dir, out), new_run_dir(spark, "session_days"))
-    return write_table(engagement.daily_metrics(days), new_run_dir(spark, "daily_report"))
+    return write_version(engagement.daily_metrics(days), f"{out}/daily_report")
 
 
 def streaming_event_ingest(

@@ -72,3 +72,27 @@ def has_parts(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds any part of a table, complete or not."""
     files, parts = _file_system(spark, path, "part-*")
     return bool(files.globStatus(parts))
+
+
+def write_version(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the latest version of the table kept in ``folder``, and read it back.
+
+    A version counts once it is listed, which happens after it is complete, so a run that
+    is stopped leaves the version before it in place.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "version", base=folder)
+    written = write_table(df, path)
+    number = _last_version(spark, folder).number + 1 if is_written(spark, f"{folder}/versions") else 1
+    entry = spark.createDataFrame([(number, os.path.basename(path))], "number long, name string")
+    entry.coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+    return written
+
+
+def latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest complete version of the table kept in ``folder``."""
+    return spark.read.parquet(f"{folder}/{_last_version(spark, folder).name}")
+
+
+def _last_version(spark: SparkSession, folder: str):
+    return spark.read.parquet(f"{folder}/versions").orderBy("number", ascending=False).first()

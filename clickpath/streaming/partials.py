@@ -1,9 +1,10 @@
 """Reports over a stream, kept as small tables that can be combined.
 
 Every micro-batch is reduced to a table of partial results and stored as a part.
-A report combines the parts.  From time to time the parts so far are combined
-into one, so a report never reads more than ``MERGE_EVERY`` parts and the result
-of the last merge.
+A report combines the parts.  Every ``MERGE_EVERY`` batches their parts are combined
+into one, every ``MERGE_EVERY`` of these again into one, and so on.  So a report reads
+few parts, and each row is written again only once per level: over n batches the work
+grows with n log n.
 
 A part counts once it is listed in the manifest, by name and batch numbers.
 Parts are never changed or removed.  A batch that is replayed after a failure
@@ -33,18 +34,22 @@ def event_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PE
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def _listed(spark: SparkSession, state_dir: str) -> list[str]:
-    """Paths of the parts that cover every batch once: the last merge and what came after."""
-    rows = spark.read.parquet(f"{state_dir}/manifest").collect()
-    merges = [r for r in rows if r.merged]
-    base = max(merges, key=lambda r: (r.batch, r.part), default=None)
-    later = {r.batch: r.part for r in rows if not r.merged and (base is None or r.batch > base.batch)}
-    return [f"{state_dir}/parts/{part}" for part in [*([base.part] if base else []), *later.values()]]
+def _listed(spark: SparkSession, state_dir: str, since: int = 0) -> list[str]:
+    """Paths of the parts that cover every batch from ``since`` on once, the widest first."""
+    rows = spark.read.parquet(f"{state_dir}/manifest").where(f"first >= {since}").collect()
+    chosen, covered = [], since - 1
+    for row in sorted(rows, key=lambda r: (r.first, -r.last, r.part)):
+        if row.first > covered:
+            chosen.append(f"{state_dir}/parts/{row.part}")
+            covered = row.last
+    return chosen
 
 
-def combined(spark: SparkSession, state_dir: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """All parts stored below ``state_dir`` as one."""
-    return combine(spark.read.parquet(*_listed(spark, state_dir)))
+def combined(
+    spark: SparkSession, state_dir: str, combine: Callable[[DataFrame], DataFrame], since: int = 0
+) -> DataFrame:
+    """The parts stored below ``state_dir``, from batch ``since`` on, as one."""
+    return combine(spark.read.parquet(*_listed(spark, state_dir, since)))
 
 
 def drain(
@@ -59,18 +64,23 @@ def drain(
     ``reduce`` makes partial results of a batch of events; ``combine`` makes one
     table of the union of several, with the same columns.
     """
+    if merge_every < 2:
+        raise ValueError("merge_every must be 2 or more")
     spark = events.sparkSession
 
-    def store(part: DataFrame, batch: int, merged: bool) -> None:
-        name = f"{batch}-{uuid.uuid4().hex[:12]}"
+    def store(part: DataFrame, first: int, last: int) -> None:
+        name = f"{first}-{last}-{uuid.uuid4().hex[:12]}"
         part.write.parquet(f"{state_dir}/parts/{name}")
-        entry = spark.createDataFrame([(batch, merged, name)], "batch long, merged boolean, part string")
+        entry = spark.createDataFrame([(first, last, name)], "first long, last long, part string")
         entry.coalesce(1).write.mode("append").parquet(f"{state_dir}/manifest")
 
     def take_in(batch: DataFrame, number: int) -> None:
-        store(reduce(batch), number, False)
-        if (number + 1) % merge_every == 0:
-            store(combined(spark, state_dir, combine), number, True)
+        store(reduce(batch), number, number)
+        width = merge_every
+        while (number + 1) % width == 0:
+            first = number + 1 - width
+            store(combined(spark, state_dir, combine, first), first, number)
+            width *= merge_every
 
     writer = events.writeStream.foreachBatch(take_in).trigger(availableNow=True)
     writer.option("checkpointLocation", f"{state_dir}/checkpoint").start().awaitTermination()

@@ -78,3 +78,22 @@ def test_a_first_fill_that_was_stopped_is_done_again(spark, tmp_path):
     (tmp_path / "half/events/part-0.parquet").touch()
     with pytest.raises(RuntimeError, match="half filled"):
         reports.intraday_merge(spark, str(tmp_path), f"{tmp_path}/half")
+
+
+def test_events_away_from_purchases_are_dropped_before_the_shuffle(spark, data_dir, capsys):
+    """Under the settings of a large table, which Spark otherwise goes by size for."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        capsys.readouterr()
+        reports.first_purchase_details(spark, f"{data_dir}/sf0.001").explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    plan = capsys.readouterr().out
+    assert "might_contain" in plan

@@ -11,7 +11,9 @@ import pytest
 from clickpath.operators import engagement, funnel, purchase
 from clickpath.operators import sessions as S
 from clickpath.operators.events import prepare_events
-from clickpath.streaming import jobs
+from clickpath.plans import reports
+from clickpath.plans.storage import latest_version
+from clickpath.streaming import jobs, partials
 
 from _compare import assert_same_rows
 from _events import event, micros, raw_frame
@@ -97,6 +99,28 @@ def test_ingest_writes_every_row_once(spark, arrivals):
     assert spark.read.parquet(f"{states[-1]}/quarantine").count() == len(rows) - clean.count()
 
 
+def test_each_batch_is_written_again_once_per_level(spark):
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    for i in range(9):
+        raw_frame(spark, [event("a", micros(i, 0), "purchase")]).coalesce(1).write.mode("append").parquet(f"{folder}/events")
+        found = jobs.daily_conversions(spark, f"{folder}/events", f"{folder}/state", merge_every=2)
+    assert found.count() == 9
+    stored = spark.read.parquet(f"{folder}/state/manifest")
+    spans = sorted((r.first, r.last) for r in stored.collect() if r.last > r.first)
+    assert spans == [(0, 1), (0, 3), (0, 7), (2, 3), (4, 5), (4, 7), (6, 7)]
+    paths = partials._listed(spark, f"{folder}/state")
+    assert [os.path.basename(p).rsplit("-", 1)[0] for p in paths] == ["0-7", "8-8"]
+
+
+def test_latest_report_stays_in_the_state_folder(spark, data_dir):
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    for _ in range(2):
+        found = reports.daily_metrics_incremental(spark, f"{data_dir}/sf0.001", folder)
+        kept = latest_version(spark, f"{folder}/daily_report")
+        assert_same_rows(kept.toPandas(), found.toPandas())
+    assert spark.read.parquet(f"{folder}/daily_report/versions").count() == 2
+
+
 def test_single_file_with_scheme(spark):
     folder = tempfile.mkdtemp(prefix="stream-test-")
     raw_frame(spark, [event("a", micros(0, 1), "purchase")]).coalesce(1).write.parquet(f"{folder}/t")
