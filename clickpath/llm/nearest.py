@@ -2,10 +2,11 @@
 
 Vectors are projected onto a few random Gaussian directions.  Distances there
 follow the true ones: their squared ratio has a chi-square distribution.  A
-kd-tree over the projections hands a query its projected neighbours in order of
-distance; each is verified on the original vector.  The search stops when the
-next projected distance is so large that a vector closer than those found would
-lie beyond it with probability below ``1 - confidence``.
+kd-tree over the projections hands a query its projected neighbours leaf by leaf,
+the nearest leaf first; they are verified on the original vectors.  A vector closer than
+those found has a projected distance below a certain bound with probability
+``confidence``.  Rows beyond that bound are not verified, and the search stops at the
+first leaf beyond it.
 
 Nearness is the inner product.  Scaled by the largest norm and given one more
 coordinate that completes them to unit length, vectors have distances that
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from clickpath.llm.vectors import bounded_sample, usable_vectors
 from clickpath.plans.storage import write_table
 
-PROJECTIONS = 8
-CONFIDENCE = 0.98
+PROJECTIONS = 24
+CONFIDENCE = 0.95
 SAMPLE_ROWS = 16_384
 BLOCK_ROWS = 4_096
 QUERY_ROWS = 16_384
@@ -147,8 +148,9 @@ def search_block(
     projection: Projection,
 ) -> pd.DataFrame:
     """The ``k`` best vectors of one block for each query, if above the query's floor."""
-    tree = KdTree(projection.of_vectors(vectors), LEAF_ROWS)
-    ids, vectors = ids[tree.order], vectors[tree.order]
+    points = projection.of_vectors(vectors)
+    tree = KdTree(points, LEAF_ROWS)
+    ids, vectors, points = ids[tree.order], vectors[tree.order], points[tree.order]
     projected, norms = projection.of_queries(queries), np.linalg.norm(queries, axis=1)
     found = []
     for query_id, query, point, norm, floor in zip(query_ids, queries, projected, norms, floors):
@@ -156,11 +158,13 @@ def search_block(
         nearest = np.argsort(distance)
         score, where, worst = np.empty(0), np.empty(0, np.int64), floor
         for at in range(0, len(nearest), 4):
-            if distance[nearest[at]] > projection.reach(worst, norm):
+            reach = projection.reach(worst, norm)
+            if distance[nearest[at]] > reach:
                 break
             rows = np.concatenate(
                 [np.arange(tree.starts[n], tree.starts[n + 1]) for n in nearest[at : at + 4]]
             )
+            rows = rows[((points[rows] - point) ** 2).sum(axis=1) <= reach]
             new = vectors[rows] @ query
             keep = (new >= worst - 1e-9) & (ids[rows] != query_id)
             # Row by row, equal vectors get equal scores; a matrix product may round apart.
@@ -190,10 +194,10 @@ def nearest_vectors(
     Returns ``query_id, rank, vec_id, score``, ties to the smaller ``vec_id``.
 
     A kd-tree fitted on ``SAMPLE_ROWS`` vectors cuts the projected space into
-    cells, which hold all vectors in blocks of about ``BLOCK_ROWS``.  The best of
-    the sample give each query a first score to beat, and the stopping test then
-    leaves out the cells that lie too far away.  They stay candidates themselves, so
-    a query gets ``k`` rows wherever the search ends.
+    cells, which hold all vectors in blocks of about ``BLOCK_ROWS``.  The sample's vectors
+    around each query give it a first score to beat, and the stopping test then leaves
+    out the cells that lie too far away.  They stay candidates themselves, so a query
+    gets ``k`` rows wherever the search ends.
     """
     vectors = write_table(usable_vectors(embeddings), f"{run_dir}/vectors")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
@@ -207,7 +211,9 @@ def nearest_vectors(
     sample_ids, sample_vectors = sample["vec_id"].to_numpy(), np.stack(sample["embedding"])
     projection = Projection(sample_vectors.shape[1], size["norm"] * (1 + 1e-12), confidence)
     cells = min(MOST_CELLS, -(-size["rows"] // BLOCK_ROWS))
-    tree = KdTree(projection.of_vectors(sample_vectors), -(-len(sample) // cells))
+    sample_points = projection.of_vectors(sample_vectors)
+    tree = KdTree(sample_points, -(-len(sample) // cells))
+    around = KdTree(sample_points, max(LEAF_ROWS, 4 * k))
     outer_low, outer_high = (np.array(x) for x in zip(*tree.outer))
 
     @F.pandas_udf("int")
@@ -219,10 +225,10 @@ def nearest_vectors(
         queries = np.stack(embedding)
         points, norms = projection.of_queries(queries), np.linalg.norm(queries, axis=1)
         rows = []
-        for query_id, query, point, norm in zip(vec_id, queries, points, norms):
-            others = np.flatnonzero(sample_ids != query_id)
-            scores = (sample_vectors @ query)[others]
-            top = others[best(scores, sample_ids[others], k)]
+        for query_id, query, point, norm, leaf in zip(vec_id, queries, points, norms, around.leaf_of(points)):
+            others = around.leaves[leaf]
+            others = others[sample_ids[others] != query_id]
+            top = others[best(sample_vectors[others] @ query, sample_ids[others], k)]
             # Summed row by row like the scores of the search, so that both are equal.
             top_scores = (sample_vectors[top] * query).sum(axis=1)
             floor = top_scores.min() - 1e-9 if len(top) == k else -np.inf

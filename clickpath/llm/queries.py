@@ -20,6 +20,8 @@ from clickpath.plans.storage import new_run_dir, write_table
 
 # A secret text.  Runs with the same one give equal values equal pseudonyms.
 PSEUDONYM_KEY_CONF = "spark.clickpath.pseudonymKey"
+# A shared folder.  Runs with the same one scan only contents that none has scanned yet.
+SECRET_LEDGER_CONF = "spark.clickpath.secretLedger"
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,9 +42,14 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credentials found in every document, as counts and spans."""
+    """Credentials found in every document, as counts and spans.
+
+    The ledger stays in the folder that the session's settings name, else in one of this run.
+    """
     docs = _read(spark, tables_dir, "documents").select(F.col("doc_id").alias("path"), "text")
-    findings, versions = secret_scan.scan_new_versions(docs, new_run_dir(spark, "secrets"))
+    run_dir = new_run_dir(spark, "secrets")
+    ledger_dir = spark.conf.get(SECRET_LEDGER_CONF, None) or f"{run_dir}/ledger"
+    findings, versions = secret_scan.scan_with_ledger(docs, run_dir, ledger_dir)
     found = secret_scan.secrets_by_path(findings, versions)
     base = F.filter("spans", lambda s: s["kind"].isin([r.kind for r in secret_scan.BASE_RULES]))
 

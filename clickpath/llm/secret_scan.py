@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.plans.storage import write_table
+from clickpath.plans.storage import is_written, write_table
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -98,6 +98,20 @@ def scan_new_versions(
     return write_table(findings, f"{run_dir}/findings"), versions
 
 
+def scan_with_ledger(texts: DataFrame, run_dir: str, ledger_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Scan ``texts`` and keep what was found in ``ledger_dir``, for the runs to come.
+
+    Returns the whole ledger for the current rules, and ``path, content`` for all of
+    ``texts``.  Runs that overlap may both add a content; it counts once.
+    """
+    spark, path = texts.sparkSession, f"{ledger_dir}/findings"
+    ledger = spark.read.parquet(path) if is_written(spark, path) else None
+    new, versions = scan_new_versions(texts, run_dir, ledger)
+    new.write.mode("append").parquet(path)
+    known = spark.read.parquet(path).where(F.col("rule_version") == RULE_VERSION)
+    return known.dropDuplicates(["content"]), versions
+
+
 def secrets_by_path(findings: DataFrame, versions: DataFrame) -> DataFrame:
     """``path, spans`` for every path of ``versions``, from the findings of its content."""
     return versions.join(findings, "content").select("path", "spans")
