@@ -152,19 +152,22 @@ def search_block(
     tree = KdTree(points, LEAF_ROWS)
     ids, vectors, points = ids[tree.order], vectors[tree.order], points[tree.order]
     projected, norms = projection.of_queries(queries), np.linalg.norm(queries, axis=1)
+    lengths = (points**2).sum(axis=1)
     found = []
     for query_id, query, point, norm, floor in zip(query_ids, queries, projected, norms, floors):
         distance = box_distances(point, tree.low, tree.high)
         nearest = np.argsort(distance)
         score, where, worst = np.empty(0), np.empty(0, np.int64), floor
-        for at in range(0, len(nearest), 4):
+        at, leaves = 0, 4
+        while at < len(nearest):
             reach = projection.reach(worst, norm)
             if distance[nearest[at]] > reach:
                 break
             rows = np.concatenate(
-                [np.arange(tree.starts[n], tree.starts[n + 1]) for n in nearest[at : at + 4]]
+                [np.arange(tree.starts[n], tree.starts[n + 1]) for n in nearest[at : at + leaves]]
             )
-            rows = rows[((points[rows] - point) ** 2).sum(axis=1) <= reach]
+            at, leaves = at + leaves, 2 * leaves
+            rows = rows[lengths[rows] - 2 * (points[rows] @ point) + point @ point <= reach + 1e-9]
             new = vectors[rows] @ query
             keep = (new >= worst - 1e-9) & (ids[rows] != query_id)
             # Row by row, equal vectors get equal scores; a matrix product may round apart.
@@ -174,8 +177,9 @@ def search_block(
             score, where = score[top], where[top]
             if len(top) == k:
                 worst = max(worst, score[-1])
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[where], "score": score}))
-    return pd.concat(found)
+        found.append((np.full(len(where), query_id), ids[where], score))
+    query_id, vec_id, score = (np.concatenate(column) for column in zip(*found))
+    return pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score})
 
 
 def nearest_vectors(
