@@ -23,8 +23,8 @@ from clickpath.plans.storage import write_table
 
 CAPACITY = 2048
 SPREAD = 64
-# About 180 bytes each, kept in every Python worker.
-MOST_CACHED_WORDS = 300_000
+# About 180 bytes each, kept in every Python worker, at most twice as many.
+MOST_CACHED_WORDS = 150_000
 BYTES_AT_ONCE = 1_000_000
 
 
@@ -33,8 +33,9 @@ class WordTokenizer:
 
     For a tokenizer that never joins text across white space and marks the ends
     of words, a text's ids are those of its words in order.  Words seen before
-    come from a dictionary of bounded size; a text's new ones are encoded
-    together.  Most are plain lower-case Latin letters, perhaps before
+    come from a dictionary.  Once it is full, a new one is begun, and the full one
+    stays until that is full too, so words in use are not forgotten.  A text's new
+    words are encoded together.  Most are plain lower-case Latin letters, perhaps before
     punctuation.  Those need no normalising and no pattern to split them, and
     skip both.
     """
@@ -51,6 +52,7 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(word_end)]] = True
         self.ids: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
         plain, other, parts, last = [], [], [], []
@@ -99,11 +101,13 @@ class WordTokenizer:
     def _encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
         words = set().union(*texts)
         known = dict(zip(words, map(self.ids.get, words)))
-        learnt = self._learn([word for word, ids in known.items() if ids is None])
-        known |= learnt
-        if len(self.ids) + len(learnt) > MOST_CACHED_WORDS:
-            self.ids.clear()
-        self.ids |= learnt
+        missing = [word for word, ids in known.items() if ids is None]
+        added = {word: self.earlier[word] for word in missing if word in self.earlier}
+        added |= self._learn([word for word in missing if word not in added])
+        known |= added
+        if len(self.ids) + len(added) > MOST_CACHED_WORDS:
+            self.earlier, self.ids = self.ids, {}
+        self.ids |= added
         return (b"".join(map(known.__getitem__, text)) for text in texts)
 
 
