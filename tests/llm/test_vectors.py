@@ -60,6 +60,17 @@ def test_near_duplicates_match_brute_force(spark, run_dir, monkeypatch, rows):
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_vectors_are_not_copied_for_every_comparison(spark, run_dir, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "ROWS_PER_CELL", 60)
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 50)
+    table = spark.createDataFrame(_rows(4, 600, 0), SCHEMA)
+    vector_dedup.near_duplicate_vectors(table, run_dir)
+    blocks = spark.read.parquet(f"{run_dir}/blocks").collect()
+    stored = np.concatenate([np.frombuffer(b.vec_ids, "i8") for b in blocks])
+    assert len(blocks) > 10
+    assert sorted(stored) == sorted(r.vec_id for r in spark.read.parquet(f"{run_dir}/distinct").collect())
+
+
 @pytest.mark.parametrize("confidence, least", [(0.98, 0.95), (1 - 1e-12, 1.0)])
 def test_nearest_finds_the_largest_inner_products(spark, run_dir, monkeypatch, confidence, least):
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 100)
