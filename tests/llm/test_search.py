@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpath.llm import lexical_search, phrase_index, terms
 
@@ -128,3 +129,15 @@ def test_near_matches(documents, items, run_dir):
     found = phrase_index.contamination(index, matches).orderBy("doc_id").collect()
     assert [r["items"] for r in found] == [[7], [], [], [], [], []]
     assert [r["near_items"] for r in found] == [[], [7], [7], [], [], []]
+
+
+def test_stored_index_has_few_segments_in_a_file(spark, documents, items, run_dir, monkeypatch):
+    monkeypatch.setattr(phrase_index, "CHARACTERS_PER_SEGMENT", 100)
+    passage = "one two three four five six seven eight nine ten"
+    docs = documents([f"{n} {passage} " + "x " * 30 for n in range(30)]).coalesce(1)
+    index = phrase_index.stored_index(docs, f"{run_dir}/index")
+    in_files = index.groupBy(F.input_file_name()).count().collect()
+    assert sum(n for _, n in in_files) == 30
+    assert max(n for _, n in in_files) <= phrase_index.SEGMENTS_PER_FILE
+    matches = phrase_index.phrase_matches(index, items([(7, passage)]), run_dir)
+    assert matches.where("exact").count() == 30
