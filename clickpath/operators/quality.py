@@ -1,8 +1,8 @@
 """Data-quality audits of the raw export: repeated rows, unmapped campaigns, daily counts.
 
 Repeated rows are found by grouping on all sixteen columns (NULL equals NULL in
-grouping), with map-side partial aggregation, so a heavy visitor's rows are
-combined before the shuffle and spread by their full key.
+grouping).  Most rows occur once, so only a hash of every row is shuffled; whole
+rows are shuffled only if their hash may have come up twice.
 """
 
 from __future__ import annotations
@@ -14,10 +14,38 @@ from clickpath.functions import to_timestamp_micros, utc_date
 from clickpath.sources.tables import EVENT_COLUMNS
 
 
+# Size of the table that marks repeated hashes, 64 to a row.  It is sent to every
+# executor, so its size is fixed.
+MARK_ROWS = 1 << 20
+
+
+def possibly_repeated(raw: DataFrame) -> DataFrame:
+    """All rows that occur at least twice, and a few others.
+
+    Hashes that come up twice are marked in a table of bits.  The more there are, the
+    more single rows share a bit with one and pass too.
+    """
+    rows = (
+        raw.select(*EVENT_COLUMNS, F.xxhash64(*EVENT_COLUMNS).alias("_hash"))
+        .withColumn("_mark_row", F.pmod("_hash", F.lit(MARK_ROWS)))
+        .withColumn("_bit", F.shiftrightunsigned("_hash", 58).cast("int"))
+    )
+    marks = (
+        rows.groupBy("_hash", "_mark_row", "_bit")
+        .count()
+        .where("count >= 2")
+        .groupBy("_mark_row")
+        .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks"))
+    )
+    marked = rows.join(F.broadcast(marks), "_mark_row").where(F.getbit("_marks", F.col("_bit")) == 1)
+    return marked.select(*EVENT_COLUMNS)
+
+
 def duplicate_events(raw: DataFrame) -> DataFrame:
     """Distinct rows occurring at least twice, with their number of ``copies``."""
     return (
-        raw.groupBy(*EVENT_COLUMNS)
+        possibly_repeated(raw)
+        .groupBy(*EVENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )

@@ -184,6 +184,15 @@ def test_duplicate_events_counts_copies(spark):
     assert {tuple(r[:-1]): r[-1] for r in got} == expected
 
 
+def test_single_rows_are_not_compared_whole(spark):
+    rows = [event(f"u{i}", micros(0, i), event_value_in_usd=0.0) for i in range(2000)]
+    rows += rows[:20] + [event("u30", micros(0, 30), event_value_in_usd=-0.0)]
+    raw = raw_frame(spark, rows)
+    assert 42 <= quality.possibly_repeated(raw).count() <= 60
+    copies = {r.user_pseudo_id: r.copies for r in quality.duplicate_events(raw).collect()}
+    assert copies == {f"u{i}": 2 for i in [*range(20), 30]}
+
+
 def test_approx_daily_users_close_to_exact(spark):
     rows = [event(f"u{i}", micros(i % 3, i)) for i in range(3000)]
     events = prepare_events(raw_frame(spark, rows))
