@@ -76,26 +76,27 @@ def event_quality_report(raw: DataFrame, channel_map: DataFrame) -> DataFrame:
     """Per stored reporting date: rows, rows without visitor, repeated rows, rows whose
     reporting date is not the UTC date, unmapped campaigns and purchases without revenue.
 
-    One grouping on all columns yields each distinct row with its copies; every
-    count is then a sum over distinct rows by date.
+    All but the repeated rows are counted in one pass; those come from
+    :func:`duplicate_events`.
     """
-    distinct_rows = raw.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    flagged = _mapped_flag(distinct_rows, channel_map)
-    c = F.col("_copies")
+    flagged = _mapped_flag(raw, channel_map)
     utc_text = F.date_format(utc_date("event_timestamp"), "yyyyMMdd")
     unmapped = F.col("campaign").isNotNull() & F.col("_mapped").isNull()
     no_revenue = (F.col("event_name") == "purchase") & (
         F.col("purchase_revenue_in_usd").isNull() | (F.col("purchase_revenue_in_usd") == 0)
     )
-
-    def rows_where(cond):
-        return F.coalesce(F.sum(F.when(cond, c)), F.lit(0)).cast("long")
-
-    return flagged.groupBy("event_date").agg(
-        F.sum(c).cast("long").alias("rows"),
-        rows_where(F.col("user_pseudo_id").isNull()).alias("null_visitor_rows"),
-        F.sum(c - 1).cast("long").alias("repeated_rows"),
-        rows_where(F.col("event_date") != utc_text).alias("utc_date_mismatch_rows"),
-        rows_where(unmapped).alias("unmapped_campaign_rows"),
-        rows_where(no_revenue).alias("purchases_without_revenue"),
+    counts = flagged.groupBy("event_date").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("user_pseudo_id").isNull()).alias("null_visitor_rows"),
+        F.lit(0).cast("long").alias("repeated_rows"),
+        F.count_if(F.col("event_date") != utc_text).alias("utc_date_mismatch_rows"),
+        F.count_if(unmapped).alias("unmapped_campaign_rows"),
+        F.count_if(no_revenue).alias("purchases_without_revenue"),
+    )
+    repeated = duplicate_events(raw).select("event_date", (F.col("copies") - 1).alias("repeated_rows"))
+    names = counts.columns[1:]
+    return (
+        counts.unionByName(repeated, allowMissingColumns=True)
+        .groupBy("event_date")
+        .agg(*[F.sum(name).alias(name) for name in names])
     )

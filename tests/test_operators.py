@@ -193,6 +193,14 @@ def test_single_rows_are_not_compared_whole(spark):
     assert copies == {f"u{i}": 2 for i in [*range(20), 30]}
 
 
+def test_quality_report_counts_repeated_rows_by_date(spark):
+    a, b = event("a", micros(0, 1), campaign="x"), event(None, micros(1, 1), campaign="y")
+    channels = spark.createDataFrame([("x", "email")], "campaign string, channel string")
+    got = quality.event_quality_report(raw_frame(spark, [a, a, a, b]), channels).collect()
+    found = {r.event_date: (r.rows, r.null_visitor_rows, r.repeated_rows, r.unmapped_campaign_rows) for r in got}
+    assert found == {a[0]: (3, 0, 2, 0), b[0]: (1, 1, 0, 1)}
+
+
 def test_approx_daily_users_close_to_exact(spark):
     rows = [event(f"u{i}", micros(i % 3, i)) for i in range(3000)]
     events = prepare_events(raw_frame(spark, rows))
