@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from clickpath.functions import MICROS_PER_DAY, to_timestamp_micros, whole_seconds
 from clickpath.operators.events import prepare_events
-from clickpath.operators.sessions import SESSION, sessionize, with_joined_numbers
-from clickpath.operators.timeline import DEFAULT_BUCKET_SECONDS, USER
+from clickpath.operators.sessions import SESSION, with_joined_numbers
+from clickpath.operators.timeline import BUCKET, DEFAULT_BUCKET_SECONDS, USER, with_bucket
 from clickpath.plans.storage import is_written
 
 DAYS_LATE = 3
@@ -43,31 +43,39 @@ def split_late_rows(
             F.greatest(F.max("latest").over(before), F.lit(latest_us).cast("long")).alias("latest_before"),
         )
     )
-    rows = exports.join(watermarks, F.col("event_date") == F.col("export"))
+    rows = exports.join(F.broadcast(watermarks), F.col("event_date") == F.col("export"))
     late = F.coalesce(
         F.col("event_timestamp") < F.col("latest_before") - days_late * MICROS_PER_DAY, F.lit(False)
     )
     return rows.where(~late).select(*exports.columns), rows.where(late).select(*exports.columns)
 
 
-def sessions_so_far(
-    events: DataFrame, still_open: DataFrame, timeout_seconds: float, bucket_seconds: int
-) -> DataFrame:
-    """Sessions of new events, joined with the open ones that they continue."""
+def session_parts(events: DataFrame, timeout_seconds: float, bucket_seconds: int) -> DataFrame:
+    """Events summed up by visitor and time bucket.
+
+    No bucket is wider than the timeout, so its events belong to one session.
+    """
     opening = F.struct("ts", F.col("channel").isNull().alias("no_channel"), "channel", "event_name")
-    new = (
-        sessionize(events, timeout_seconds, bucket_seconds=bucket_seconds)
-        .groupBy(*SESSION)
+    return (
+        with_bucket(events, max(1, min(bucket_seconds, int(timeout_seconds))))
+        .groupBy(USER, BUCKET)
         .agg(
             F.min("ts").alias("start_us"),
             F.max("ts").alias("end_us"),
             F.count("*").alias("event_count"),
             F.min(opening).alias("opening"),
         )
-        .drop("session_no")
+        .drop(BUCKET)
     )
+
+
+def sessions_so_far(
+    events: DataFrame, still_open: DataFrame, timeout_seconds: float, bucket_seconds: int
+) -> DataFrame:
+    """Sessions of new events, joined with the open ones that they continue."""
+    parts = session_parts(events, timeout_seconds, bucket_seconds)
     return (
-        with_joined_numbers(new.unionByName(still_open), timeout_seconds)
+        with_joined_numbers(parts.unionByName(still_open), timeout_seconds)
         .groupBy(*SESSION)
         .agg(
             F.min("start_us").alias("start_us"),

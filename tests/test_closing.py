@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from clickpath.operators.events import prepare_events
 from clickpath.operators.timeline import DEFAULT_BUCKET_SECONDS
 from clickpath.plans.storage import new_run_dir
 from clickpath.sources.tables import CHANNEL_MAP_SCHEMA, RAW_EVENTS_SCHEMA
@@ -112,3 +113,12 @@ def test_a_run_that_was_cut_off_is_done_again(spark, channels, monkeypatch):
 
 def test_no_events(spark, channels):
     assert closing.closed_sessions(raw_frame(spark, []), channels, new_run_dir(spark, "test"), TIMEOUT).count() == 0
+
+
+def test_events_are_summed_up_before_they_are_ordered(spark, channels):
+    rows = [event("a", micros(0, second)) for second in range(0, 7200, 5)]
+    events = prepare_events(raw_frame(spark, rows), channels)
+    parts = closing.session_parts(events, TIMEOUT, DEFAULT_BUCKET_SECONDS).collect()
+    assert sorted(r.event_count for r in parts) == [720, 720]
+    # Wider buckets than the timeout would join sessions.
+    assert closing.session_parts(events, 4, DEFAULT_BUCKET_SECONDS).count() == len(rows)
