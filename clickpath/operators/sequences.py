@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +46,20 @@ def deciding_views(views: DataFrame, keys: tuple[str, ...], longest: int = LONGE
     return rows.where("completes").select(*views.columns)
 
 
+def one_page_longer(followed: DataFrame) -> DataFrame:
+    """Every sequence of ``followed`` with each page that the session views later.
+
+    ``followed`` has a session's ``views`` in order, a sequence of ``pages`` that it
+    follows, and ``end``, how many views it takes to complete that at the earliest.
+    """
+    later = followed.withColumn("later", F.slice("views", F.col("end") + 1, F.size("views")))
+    return later.select("*", F.explode(F.array_distinct("later")).alias("page")).select(
+        "views",
+        F.concat("pages", F.array("page")).alias("pages"),
+        (F.col("end") + F.array_position("later", F.col("page"))).cast("int").alias("end"),
+    )
+
+
 def frequent_page_sequences(
     views: DataFrame, out: str, least_share: float = LEAST_SHARE, longest: int = LONGEST
 ) -> DataFrame:
@@ -54,11 +68,16 @@ def frequent_page_sequences(
     ``views`` is :func:`navigation.page_views`, best as a stored table, since it is read
     three times.  A page of a frequent sequence is frequent itself, so views of all other
     pages are dropped before anything is ordered.  What is left of each session is
-    written under ``out``, since the search goes over it several times.
+    written under ``out``, since the search goes over it once for each length.
+
+    Only frequent sequences are made longer.  Sessions stay where they are and are
+    counted there, so no task holds all that follow one sequence.
     """
     sessions = views.select(*SESSION).distinct().count()
     needed = max(1, math.ceil(Fraction(str(least_share)) * sessions))
-    pages = views.select(*SESSION, "page").distinct().groupBy("page").count()
+    # Few rows repeat, so they are spread first: a scan would hold nearly all it reads.
+    viewed = views.select(*SESSION, "page").repartition(*SESSION, "page").distinct()
+    pages = viewed.groupBy("page").count()
     frequent = pages.where(F.col("count") >= needed).select("page")
     kept = deciding_views(views.join(frequent, "page"), PART, longest)
     in_order = F.array_sort(F.collect_list(F.struct("ts", "page")))
@@ -66,15 +85,16 @@ def frequent_page_sequences(
         deciding_views(kept, SESSION, longest)
         .groupBy(*SESSION)
         .agg(in_order.alias("views"))
-        .select(F.transform("views", lambda v: F.array(v.page)).alias("sequence")),
+        .select(F.col("views.page").alias("views")),
         f"{out}/visits",
     )
-    # The search takes a share of the rows it gets; half a session less than needed keeps
-    # that share from being rounded past the count.
-    share = (needed - 0.5) / max(1, visits.count())
-    found = PrefixSpan(minSupport=share, maxPatternLength=longest).findFrequentSequentialPatterns(visits)
-    return found.where(F.size("sequence") >= 2).select(
-        F.flatten("sequence").alias("pages"),
-        F.col("freq").alias("sessions"),
-        (F.col("freq") / F.lit(sessions)).alias("share"),
+    followed = visits.select("views", F.array().cast("array<string>").alias("pages"), F.lit(0).alias("end"))
+    found = []
+    for length in range(1, longest + 1):
+        followed = one_page_longer(followed)
+        counts = followed.groupBy("pages").agg(F.count("*").alias("sessions"))
+        found.append(write_table(counts.where(F.col("sessions") >= needed), f"{out}/length-{length}"))
+        followed = followed.join(F.broadcast(found[-1].select("pages")), "pages", "left_semi")
+    return reduce(DataFrame.unionAll, found).where(F.size("pages") >= 2).select(
+        "pages", "sessions", (F.col("sessions") / F.lit(sessions)).alias("share")
     )

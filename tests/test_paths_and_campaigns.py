@@ -47,6 +47,16 @@ def test_long_session_is_reduced_before_it_is_laid_out(spark):
     assert kept.count() <= 5 * 8
 
 
+def test_sequences_grow_within_each_session(spark):
+    followed = spark.createDataFrame(
+        [(["a", "b", "a", "c", "b"], ["b"], 2), (["a", "b"], ["b"], 2)],
+        "views array<string>, pages array<string>, end int",
+    )
+    longer = sequences.one_page_longer(followed).collect()
+    assert {("".join(r.pages), r.end) for r in longer} == {("ba", 3), ("bc", 4), ("bb", 5)}
+    assert len(longer) == 3
+
+
 def test_no_views_give_no_sequences(spark):
     empty = spark.createDataFrame([], VIEWS)
     assert sequences.frequent_page_sequences(empty, new_run_dir(spark, "test")).count() == 0
