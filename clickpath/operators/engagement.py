@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions import long_mean, money_mean_2dp, round_mean_2dp, utc_date, whole_seconds
 from clickpath.operators.sessions import SESSION, session_day_activity
-from clickpath.operators.timeline import USER, starting_pauses
+from clickpath.operators.timeline import USER, starts_session
 
 # Timeout multipliers of the sensitivity sweep.
 SWEEP_KS = (1.0, 1.5, 2.0, 3.0)
@@ -173,11 +173,12 @@ def session_threshold_sweep(
     visitor = Window.partitionBy("k", USER)
     starts = (
         pauses.crossJoin(F.broadcast(timeouts))
+        .where(starts_session(F.col("threshold")) | F.col("last").isNotNull())
         .withColumn("visitor_end", F.max("last").over(visitor))
-        .select("k", USER, "visitor_end", F.explode(starting_pauses(F.col("threshold"))).alias("start"))
+        .where(starts_session(F.col("threshold")))
     )
-    end = F.coalesce(F.lead("start.prev").over(visitor.orderBy("start.at")), F.col("visitor_end"))
-    durations = starts.select("k", whole_seconds(F.col("start.at"), end).alias("seconds"))
+    end = F.coalesce(F.lead("prev").over(visitor.orderBy("at")), F.col("visitor_end"))
+    durations = starts.select("k", whole_seconds("at", end).alias("seconds"))
     found = durations.groupBy("k").agg(
         F.count("*").alias("sessions"), long_mean("seconds").alias("mean_duration_seconds")
     )

@@ -76,51 +76,44 @@ def neighbours(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
 
 
 def visitor_pauses(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """One row per (visitor, bucket) with the pauses between the visitor's events.
-
-    ``pauses`` is an array of (``prev``, ``at``): an event's time and the time of
-    the event before it, for every event at least one whole second after its
-    predecessor, so a bucket has at most one entry per second.  The bucket's
-    first event always has an entry, whose ``prev`` lies in an earlier bucket or
-    is NULL for the visitor's very first event.  ``last`` is the bucket's last
-    event time.
+    """The pauses between a visitor's events, one row for each: visitor, bucket, ``prev``, ``at``.
+
+    ``at`` is an event's time and ``prev`` the time of the event before it, for every
+    event at least one whole second after its predecessor, so a bucket has at most one
+    row per second.  The bucket's first event always has a row, whose ``prev`` lies in
+    an earlier bucket or is NULL for the visitor's very first event.  That row alone
+    has ``last``, the time of the bucket's last event.
     """
-    inside = Window.partitionBy(USER, BUCKET).orderBy(TS)
-    rows = with_bucket(events.select(USER, TS), bucket_seconds).withColumn(
-        "prev", F.lag(TS).over(inside)
-    )
-    pause = F.when(whole_seconds("prev", TS) > 0, F.struct("prev", F.col(TS).alias("at")))
-    buckets = rows.groupBy(USER, BUCKET).agg(
-        F.min(TS).alias("first"), F.max(TS).alias("last"), F.collect_list(pause).alias("inside")
-    )
+    # Dealt out here, so that both uses below read one shuffle.
+    rows = with_bucket(events.select(USER, TS), bucket_seconds).repartition(USER, BUCKET)
+    before = F.lag(TS).over(Window.partitionBy(USER, BUCKET).orderBy(TS))
+    inside = rows.withColumn("prev", before).where(whole_seconds("prev", TS) > 0)
+    buckets = rows.groupBy(USER, BUCKET).agg(F.min(TS).alias("at"), F.max(TS).alias("last"))
     by_visitor = Window.partitionBy(USER).orderBy(BUCKET)
-    entry = F.struct(F.lag("last").over(by_visitor).alias("prev"), F.col("first").alias("at"))
-    return buckets.select(
-        USER, BUCKET, "last", F.concat(F.array(entry), F.array_sort("inside")).alias("pauses")
-    )
+    entries = buckets.withColumn("prev", F.lag("last").over(by_visitor))
+    others = inside.withColumn("last", F.lit(None).cast("long")).withColumnRenamed(TS, "at")
+    # A union keeps the columns of its first part as they were read; under new names
+    # here, both parts are planned alike down to the shuffle, and Spark runs it once.
+    columns = [F.col(c).alias(c) for c in (USER, BUCKET, "prev", "at", "last")]
+    return entries.select(*columns).unionAll(others.select(*columns))
 
 
 def timeout_gaps(pauses: DataFrame) -> DataFrame:
     """One ``gap`` per pair of consecutive events of a visitor on the same UTC date
     with a non-zero whole-second gap: the sample behind the derived timeout."""
-    pairs = pauses.select(F.explode("pauses").alias("p")).select("p.prev", "p.at")
-    return pairs.where(utc_date("prev") == utc_date("at")).select(
+    return pauses.where(utc_date("prev") == utc_date("at")).select(
         whole_seconds("prev", "at").alias("gap")
     ).where("gap <> 0")
 
 
-def starting_pauses(timeout: Column) -> Column:
-    """The entries of ``pauses`` that end in a session start.
+def starts_session(timeout: Column) -> Column:
+    """Whether a row of :func:`visitor_pauses` ends in a session start.
 
     A visitor's first event starts a session, and so does every event whose
     whole seconds since the one before exceed ``timeout``.  Under a NULL timeout
     each visitor has one session.
     """
-    return F.filter(
-        "pauses",
-        lambda p: p["prev"].isNull()
-        | F.coalesce(whole_seconds(p["prev"], p["at"]) > timeout, F.lit(False)),
-    )
+    return F.col("prev").isNull() | F.coalesce(whole_seconds("prev", "at") > timeout, F.lit(False))
 
 
 def assign_sessions(
@@ -143,10 +136,18 @@ def assign_sessions(
         pauses = pauses.crossJoin(F.broadcast(timeout.toDF("_timeout")))
     else:
         pauses = pauses.withColumn("_timeout", F.lit(float(timeout)))
-    starts = F.transform(starting_pauses(F.col("_timeout")), lambda p: p["at"])
+    # Sessions start in few of the pauses, and every bucket has one row with ``last``.
+    starts = F.when(starts_session(F.col("_timeout")), F.col("at"))
+    buckets = (
+        pauses.select(USER, BUCKET, "last", starts.alias("start"))
+        .where("start IS NOT NULL OR last IS NOT NULL")
+        .repartition(USER)
+        .groupBy(USER, BUCKET)
+        .agg(F.array_sort(F.collect_list("start")).alias("_starts"))
+    )
     earlier = Window.partitionBy(USER).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy(USER).orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
-    offsets = pauses.select(USER, BUCKET, starts.alias("_starts")).select(
+    offsets = buckets.select(
         USER,
         BUCKET,
         "_starts",

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from clickpath.operators import attribution
+from clickpath.operators import attribution, timeline
 from clickpath.operators import sessions as S
 from clickpath.operators.events import prepare_events
 from clickpath.plans import reports
@@ -33,6 +33,31 @@ def test_reports_scan_events_once_after_the_pauses_are_stored(spark, data_dir, c
         assert _event_scans(report(spark, f"{data_dir}/sf0.001"), capsys) == 1
 
 
+def test_sessions_are_found_in_two_scans(spark, data_dir, capsys):
+    """Planned ahead, since only then a plan shows which shuffles are run once for two uses."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        assert _event_scans(reports.pauses_table(spark, f"{data_dir}/sf0.001"), capsys) == 1
+        events = reports.events_table(spark, f"{data_dir}/sf0.001")
+        capsys.readouterr()
+        S.sessionize(events, 4000).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"FileScan parquet \[[^\]]*event_timestamp", plan)) == 2
+
+
+def test_every_pause_has_one_row(spark):
+    times = [0, 0, 0.5, 2, 100, 100.2, 7300]
+    rows = [event("a", micros(0, s)) for s in times] + [event("b", micros(0, 50))]
+    found = timeline.visitor_pauses(prepare_events(raw_frame(spark, rows)), 60).collect()
+    at = lambda us: None if us is None else (us - micros(0, 0)) / 1e6
+    assert sorted((r.user_pseudo_id, at(r.at), at(r.prev), at(r["last"])) for r in found) == [
+        ("a", 0, None, 2), ("a", 2, 0.5, None), ("a", 100, 2, 100.2), ("a", 7300, 100.2, 7300), ("b", 50, None, 50)
+    ]
+
+
 def test_dominant_session_is_joined_by_bucket(spark, capsys):
     rows = [event("hot", micros(0, 60 * i)) for i in range(600)]
     rows += [event("hot", micros(0, 60 * 500), campaign="ad"), event("cold", micros(0, 5))]
