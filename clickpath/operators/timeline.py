@@ -129,8 +129,9 @@ def assign_sessions(
     ``timeout`` is a number of seconds or a frame of one row and column.
 
     Rows are joined on (visitor, bucket) to the bucket's session starts, without
-    being sorted by time.  Starts are more than ``timeout`` apart, so a bucket
-    has very few of them.
+    being sorted.  A task holds one narrow row per visitor and bucket for that, and
+    none of the events.  Starts are more than ``timeout`` apart, so a bucket has
+    very few of them.
     """
     if isinstance(timeout, DataFrame):
         pauses = pauses.crossJoin(F.broadcast(timeout.toDF("_timeout")))
@@ -159,7 +160,7 @@ def assign_sessions(
     position = F.size(F.filter("_starts", lambda x: x <= ts))
     return (
         with_bucket(events, bucket_seconds)
-        .join(offsets, [USER, BUCKET])
+        .join(offsets.hint("shuffle_hash"), [USER, BUCKET])
         .withColumn("_position", position)
         .withColumn("session_no", F.col("_before") + F.col("_position"))
         .withColumn(

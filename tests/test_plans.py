@@ -33,7 +33,7 @@ def test_reports_scan_events_once_after_the_pauses_are_stored(spark, data_dir, c
         assert _event_scans(report(spark, f"{data_dir}/sf0.001"), capsys) == 1
 
 
-def test_sessions_are_found_in_two_scans(spark, data_dir, capsys):
+def test_sessions_are_found_without_sorting_or_collecting_the_events(spark, data_dir, capsys):
     """Planned ahead, since only then a plan shows which shuffles are run once for two uses."""
     before = spark.conf.get("spark.sql.adaptive.enabled")
     try:
@@ -46,6 +46,7 @@ def test_sessions_are_found_in_two_scans(spark, data_dir, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     plan = capsys.readouterr().out
     assert len(re.findall(r"FileScan parquet \[[^\]]*event_timestamp", plan)) == 2
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_every_pause_has_one_row(spark):
