frequent_page_sequences: carry page numbers and sort the views less often

Symptom: The search for page sequences spilled to disk.
Evidence: On 23 million events (local[6], 4 GB heap) 775 MB were spilled to disk. 185 of them came from its two reducing steps, which each sorted all views three times, with the full page address in every row; the rest came from finding and tagging sessions.
Fix: Frequent pages are numbered in the order of their names and views carry the number. Each step sorts twice after one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1577 -> 1312 s, shuffle 5.39 -> 3.77 GB, spill 0.33 -> 0.00 GB, read 3.78 -> 4.05 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 1107 -> 671 MB; at 6 GB of input CPU 6528 -> 4748 s, shuffle 32.62 -> 22.86 GB, spill 4.72 -> 0.53 GB, read 22.75 -> 24.19 GB, longest task 85 -> 42 s, peak JVM execution memory of a task 1275 -> 906 MB; with hot keys, at 1 GB of input CPU 1480 -> 1191 s, shuffle 5.39 -> 3.77 GB, spill 0.33 -> 0.00 GB, read 3.78 -> 4.05 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1107 -> 671 MB.

@@ -32,17 +32,17 @@ def deciding_views(views: DataFrame, keys: tuple[str, ...], longest: int = LONGE
     before.  It completes a longer one if its page was not viewed since the last view
     that completes a sequence one page shorter.
     """
-    in_order = Window.partitionBy(*keys).orderBy("place")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    same_page = Window.partitionBy(*keys, "page").orderBy("place")
-    rows = views.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("ts", "page")))
-    rows = rows.withColumn("same_before", F.lag("place").over(same_page))
-    rows = rows.withColumn("completes", F.col("same_before").isNull())
+    place = F.struct("ts", "page")
+    before = Window.partitionBy(*keys).orderBy("ts", "page").rowsBetween(Window.unboundedPreceding, -1)
+    # Looked up first, so that after one shuffle the views are sorted by page once and
+    # by time once.
+    same_before = F.lag("ts").over(Window.partitionBy(*keys, "page").orderBy("ts"))
+    completes = F.col("same_before").isNull()
+    rows = views.repartition(*keys).withColumn("same_before", same_before).withColumn("completes", completes)
     for _ in range(longest - 1):
-        shorter = F.max(F.when(F.col("completes"), F.col("place"))).over(before)
-        rows = rows.withColumn("shorter", shorter).withColumn(
-            "completes", F.col("same_before").isNull() | (F.col("same_before") <= F.col("shorter"))
-        )
+        shorter = F.max(F.when(F.col("completes"), place)).over(before)
+        since = F.struct(F.col("same_before").alias("ts"), "page") <= F.col("shorter")
+        rows = rows.withColumn("shorter", shorter).withColumn("completes", completes | since)
     return rows.where("completes").select(*views.columns)
 
 
@@ -67,8 +67,9 @@ def frequent_page_sequences(
 
     ``views`` is :func:`navigation.page_views`, best as a stored table, since it is read
     three times.  A page of a frequent sequence is frequent itself, so views of all other
-    pages are dropped before anything is ordered.  What is left of each session is
-    written under ``out``, since the search goes over it once for each length.
+    pages are dropped before anything is ordered.  The others are numbered, in the order
+    of their names, so that no address is carried along.  What is left of each session
+    is written under ``out``, since the search goes over it once for each length.
 
     Only frequent sequences are made longer.  Sessions stay where they are and are
     counted there, so no task holds all that follow one sequence.
@@ -78,8 +79,10 @@ def frequent_page_sequences(
     # Few rows repeat, so they are spread first: a scan would hold nearly all it reads.
     viewed = views.select(*SESSION, "page").repartition(*SESSION, "page").distinct()
     pages = viewed.groupBy("page").count()
-    frequent = pages.where(F.col("count") >= needed).select("page")
-    kept = deciding_views(views.join(frequent, "page"), PART, longest)
+    frequent = pages.where(F.col("count") >= needed)
+    names = write_table(frequent.agg(F.array_sort(F.collect_list("page")).alias("names")), f"{out}/pages")
+    numbered = views.join(names.select(F.posexplode("names").alias("number", "page")), "page")
+    kept = deciding_views(numbered.select(*PART, "ts", F.col("number").alias("page")), PART, longest)
     in_order = F.array_sort(F.collect_list(F.struct("ts", "page")))
     visits = write_table(
         deciding_views(kept, SESSION, longest)
@@ -88,13 +91,16 @@ def frequent_page_sequences(
         .select(F.col("views.page").alias("views")),
         f"{out}/visits",
     )
-    followed = visits.select("views", F.array().cast("array<string>").alias("pages"), F.lit(0).alias("end"))
+    followed = visits.select("views", F.array().cast("array<int>").alias("pages"), F.lit(0).alias("end"))
     found = []
     for length in range(1, longest + 1):
         followed = one_page_longer(followed)
         counts = followed.groupBy("pages").agg(F.count("*").alias("sessions"))
         found.append(write_table(counts.where(F.col("sessions") >= needed), f"{out}/length-{length}"))
         followed = followed.join(F.broadcast(found[-1].select("pages")), "pages", "left_semi")
-    return reduce(DataFrame.unionAll, found).where(F.size("pages") >= 2).select(
-        "pages", "sessions", (F.col("sessions") / F.lit(sessions)).alias("share")
+    longer = reduce(DataFrame.unionAll, found).where(F.size("pages") >= 2)
+    return longer.crossJoin(F.broadcast(names)).select(
+        F.transform("pages", lambda number: F.get("names", number)).alias("pages"),
+        "sessions",
+        (F.col("sessions") / F.lit(sessions)).alias("share"),
     )

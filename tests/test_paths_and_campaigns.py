@@ -47,6 +47,14 @@ def test_long_session_is_reduced_before_it_is_laid_out(spark):
     assert kept.count() <= 5 * 8
 
 
+def test_views_are_shuffled_once_and_sorted_twice(spark, capsys):
+    views = spark.createDataFrame([("v", 1, 0, 5, "b"), ("v", 1, 0, 5, "a")], VIEWS)
+    capsys.readouterr()
+    sequences.deciding_views(views, ("user_pseudo_id", "session_no", "_bucket")).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 2)
+
+
 def test_sequences_grow_within_each_session(spark):
     followed = spark.createDataFrame(
         [(["a", "b", "a", "c", "b"], ["b"], 2), (["a", "b"], ["b"], 2)],
