streaming_time_to_purchase: count the minutes to purchase once

Symptom: The final report read its stored parts again for the cut-off and for the result.
Evidence: The plan had the grouping of all instants, and their join with the first purchases, once for the outlier cut-off and again for the daily means.
Fix: Counts by date and minutes, a small table, are written once and both steps read them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1289 -> 905 s, shuffle 8.31 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 3.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 705 -> 738 MB; at 6 GB of input CPU 5579 -> 4162 s, shuffle 51.72 -> 37.29 GB, spill 0.00 -> 0.00 GB, read 25.55 -> 19.45 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 1138 -> 1109 s, shuffle 8.31 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -13,6 +13,7 @@ from clickpath.functions import cents, round_mean_2dp, utc_date, whole_minutes
 from clickpath.operators import funnel, ingest, purchase, sessions
 from clickpath.operators.events import clean_events, prepare_events
 from clickpath.operators.timeline import USER
+from clickpath.plans.storage import new_run_dir, write_table
 from clickpath.streaming.partials import drain, event_stream
 
 
@@ -85,7 +86,9 @@ def time_to_purchase(spark: SparkSession, events: str, state_dir: str, **options
     """Trimmed time from first event to first purchase per reporting date.
 
     A part has one row per visitor, date and instant, since an event that shares
-    its instant with a purchase may come in another batch.
+    its instant with a purchase may come in another batch.  The events at first
+    purchases are counted by date and minutes once and stored, since the cut-off and
+    the report both come from that small table.
     """
     keys = ["event_date", USER, "ts"]
     totals = ["candidates", "valued", "bought"]
@@ -109,6 +112,7 @@ def time_to_purchase(spark: SparkSession, events: str, state_dir: str, **options
         .groupBy("event_date", whole_minutes("visit_us", "ts").alias("time_difference"))
         .agg(F.sum("candidates").alias("candidates"), F.sum("valued").alias("valued"))
     )
+    found = write_table(found, new_run_dir(spark, "purchase_minutes"))
     stats = purchase.duration_stats(found, rows="candidates")
     cut = F.col("average") + F.lit(purchase.DEFAULT_OUTLIER_K) * F.col("standard_deviation")
     minutes = F.sum(F.col("time_difference") * F.col("valued")).cast("double")

@@ -86,6 +86,14 @@ def test_time_to_purchase(spark, arrivals):
     assert_same_rows(got.toPandas(), want.toPandas())
 
 
+def test_time_to_purchase_leaves_no_part_to_read_again(spark, arrivals, capsys):
+    rows, _, _ = arrivals
+    found = _streamed(spark, rows, lambda *p: jobs.time_to_purchase(spark, *p))
+    capsys.readouterr()
+    found.explain()
+    assert "candidates" in (plan := capsys.readouterr().out) and "bought" not in plan
+
+
 def test_ingest_writes_every_row_once(spark, arrivals):
     rows, _, _ = arrivals
     states = []
